@@ -6,10 +6,13 @@ from pinwheel.functions.records import (
     check_record,
     decode_text,
     encode_record,
+    has_repeated_key,
+    is_json,
     is_json_object,
     json_field_int,
     json_field_text,
     read_record,
+    top_level_text,
 )
 from pinwheel.functions.text import flag_to_bool, null_if_equal, sanitize_id, strip_marker, strip_prefix
 
@@ -22,6 +25,8 @@ __all__ = [
     "flag_to_bool",
     "folder_date",
     "folder_values",
+    "has_repeated_key",
+    "is_json",
     "is_json_object",
     "json_field_int",
     "json_field_text",
@@ -34,6 +39,7 @@ __all__ = [
     "sanitize_id",
     "strip_marker",
     "strip_prefix",
+    "top_level_text",
     "utc_date",
     "utc_hour",
 ]

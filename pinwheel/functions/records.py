@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from pinwheel.schema import INT_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
-_JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 _FRACTIONAL = r"^(FLOAT|DOUBLE|DECIMAL\([0-9]+,[1-9][0-9]*\))$"
 _SCALAR = r"^(STRING|BOOLEAN|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
@@ -40,8 +39,24 @@ def read_record(text, schema=RECORD_SCHEMA) -> Column:
 
 def is_json_object(text) -> Column:
     """True when the text is well-formed JSON whose top level is an object."""
+    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+
+
+def is_json(text) -> Column:
+    """True when the text is well-formed JSON of any kind."""
     t = _col(text)
-    return F.coalesce(F.try_parse_json(t).isNotNull() & t.rlike(_JSON_OBJECT_START), F.lit(False))
+    return F.coalesce(F.json_object_keys(t).isNotNull() | F.try_parse_json(t).isNotNull(), F.lit(False))
+
+
+def has_repeated_key(text) -> Column:
+    """True when a JSON object repeats a key at its top level."""
+    keys = F.json_object_keys(_col(text))
+    return F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False))
+
+
+def top_level_text(text, name: str) -> Column:
+    """A top-level field of a JSON object as text, a non-string as its JSON text; NULL if missing or null."""
+    return F.get_json_object(_col(text), f"$.{name}")
 
 
 def json_field_text(text, name: str) -> Column:
@@ -91,7 +106,7 @@ def check_record(text, fields=RECORD_FIELDS, int_fields=INT_FIELDS) -> Column:
     """
     t = _col(text)
     v = F.try_parse_json(t)
-    whole = F.coalesce(v.isNotNull() & t.rlike(_JSON_OBJECT_START), F.lit(False))
+    whole = is_json_object(t) & ~has_repeated_key(t) & v.isNotNull()
     values = {}
     for name in fields:
         fv = F.try_variant_get(v, f"$.{name}", "variant")

@@ -48,13 +48,16 @@ def normalise_fields(df: DataFrame, rules: CleaningRules = PIN_RULES) -> DataFra
     )
 
 
-def clean_records(df: DataFrame, rules: CleaningRules = PIN_RULES, order_by: Sequence | None = ("ingest_ts", "seq")) -> DataFrame:
+def clean_records(df: DataFrame, rules: CleaningRules = PIN_RULES, order_by: Sequence[str] | None = ("ingest_ts", "seq")) -> DataFrame:
     """Placeholders to NULL, one row per dedup key, sparse rows dropped, fields normalised, clean columns.
 
+    Only the clean columns and the order columns are read.
     The sparse-row filter reads only dedup-key columns, so it runs before the
     dedup: the result is the same and dropped rows take no shuffle or state.
     """
-    out = null_sentinels(df, rules.placeholders)
+    needed = set(rules.columns) | set(order_by or ())
+    out = df.select(*[c for c in df.columns if c in needed])
+    out = null_sentinels(out, rules.placeholders)
     out = require_non_null(out, rules.content, rules.at_least)
     out = dedup_rows(out, rules.keys, order_by)
     out = normalise_fields(out, rules)

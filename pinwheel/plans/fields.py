@@ -22,6 +22,7 @@ from pinwheel.functions import (
     strip_marker as strip_marker_col,
     strip_prefix as strip_prefix_col,
 )
+from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import ARCHIVE_COLUMNS, DEDUP_KEYS, RECORD_FIELDS
 from pinwheel.sources.tables import PIN_ARCHIVE, read_table
 
@@ -129,3 +130,93 @@ def publish_records(spark: SparkSession, tables: str) -> DataFrame:
 def clean_records(spark: SparkSession, tables: str) -> DataFrame:
     """The shared cleaning over the whole archive."""
     return ops.clean_records(_archive(spark, tables), order_by=("ingest_ts", "seq"))
+
+
+# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+
+
+NULL_SENTINELS_SQL = _s.nulled_archive()
+
+REQUIRE_NON_NULL_SQL = f"SELECT {_s.ARCHIVE_COLS} FROM pin_archive WHERE {_s.CONTENT_OK}"
+
+PROJECT_CLEAN_SQL = f"SELECT {_s.CLEAN_COLS} FROM pin_archive"
+
+DEDUP_ROWS_SQL = f"""
+SELECT {_s.ARCHIVE_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY {_s.KEYS}
+    ORDER BY ingest_ts ASC NULLS LAST, seq ASC NULLS LAST, category ASC NULLS LAST, index ASC NULLS LAST,
+      follower_count ASC NULLS LAST, is_image_or_video ASC NULLS LAST, image_src ASC NULLS LAST,
+      downloaded ASC NULLS LAST, save_location ASC NULLS LAST, year ASC NULLS LAST, month ASC NULLS LAST,
+      day ASC NULLS LAST) AS rn
+  FROM pin_archive) WHERE rn = 1
+"""
+
+LATEST_PER_KEY_SQL = f"""
+SELECT {_s.ARCHIVE_COLS}, storage_id FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY year, month, day, storage_id
+    ORDER BY ingest_ts DESC NULLS LAST, seq DESC NULLS LAST, category ASC NULLS LAST, index ASC NULLS LAST,
+      unique_id ASC NULLS LAST, title ASC NULLS LAST, description ASC NULLS LAST, follower_count ASC NULLS LAST,
+      tag_list ASC NULLS LAST, is_image_or_video ASC NULLS LAST, image_src ASC NULLS LAST,
+      downloaded ASC NULLS LAST, save_location ASC NULLS LAST) AS rn
+  FROM (SELECT *, {_s.storage_id()} AS storage_id FROM pin_archive WHERE unique_id IS NOT NULL))
+WHERE rn = 1
+"""
+
+PREVIEW_SQL = f"SELECT {_s.ARCHIVE_COLS} FROM pin_archive ORDER BY seq ASC NULLS LAST LIMIT 20"
+
+EXPAND_COUNT_SUFFIX_SQL = f"""
+SELECT follower_count, {_s.expand('follower_count')} AS expanded
+FROM (SELECT DISTINCT follower_count FROM pin_archive WHERE follower_count IS NOT NULL)
+"""
+
+PARSE_COUNT_SQL = f"""
+SELECT follower_count, {_s.parse_count('follower_count')} AS value
+FROM (SELECT DISTINCT follower_count FROM pin_archive WHERE follower_count IS NOT NULL)
+"""
+
+PARSE_COUNT_LITERAL_SQL = f"""
+SELECT follower_count, {_s.parse_count_literal('follower_count')} AS value
+FROM (SELECT DISTINCT follower_count FROM pin_archive WHERE follower_count IS NOT NULL)
+"""
+
+STRIP_PREFIX_SQL = """
+SELECT save_location, replace(save_location, 'Local save in ', '') AS path
+FROM (SELECT DISTINCT save_location FROM pin_archive WHERE save_location IS NOT NULL)
+"""
+
+STRIP_MARKER_SQL = """
+SELECT is_image_or_video, replace(is_image_or_video, '(story page format)', '') AS media
+FROM (SELECT DISTINCT is_image_or_video FROM pin_archive WHERE is_image_or_video IS NOT NULL)
+"""
+
+FLAG_TO_BOOL_SQL = """
+SELECT downloaded, CASE WHEN downloaded IS NULL THEN NULL ELSE downloaded <> 0 END AS flag
+FROM (SELECT DISTINCT downloaded FROM pin_archive)
+"""
+
+SANITIZE_ID_SQL = f"""
+SELECT unique_id, {_s.storage_id()} AS storage_id
+FROM (SELECT DISTINCT unique_id FROM pin_archive WHERE unique_id IS NOT NULL)
+"""
+
+_Y, _M, _D = _s.folder_text("ingest_ts")
+PARTITION_KEY_SQL = f"""
+SELECT seq, unique_id, {_Y} AS year, {_M} AS month, {_D} AS day,
+  'raw_data/year=' || {_Y} || '/month=' || {_M} || '/day=' || {_D} || '/' || {_s.storage_id()} || '.json' AS object_key
+FROM pin_archive WHERE ingest_ts IS NOT NULL AND unique_id IS NOT NULL
+"""
+
+CLEAN_RECORDS_SQL = f"""
+WITH n AS ({_s.nulled_archive()}),
+f AS (SELECT * FROM n WHERE {_s.CONTENT_OK}),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY {_s.KEYS}
+    ORDER BY ingest_ts ASC NULLS LAST, seq ASC NULLS LAST, category ASC NULLS LAST,
+      follower_count ASC NULLS LAST, is_image_or_video ASC NULLS LAST, image_src ASC NULLS LAST,
+      downloaded ASC NULLS LAST, save_location ASC NULLS LAST) AS rn
+  FROM f)
+SELECT {_s.clean_projection()} FROM r WHERE rn = 1
+"""

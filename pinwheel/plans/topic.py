@@ -122,7 +122,8 @@ def latest_commits(commits: DataFrame, group_id: str | None = None) -> DataFrame
     latest = first_per_key(
         commits,
         ["group_id", "topic", "partition"],
-        [F.col("committed_at").desc_nulls_last(), F.col("committed_offset").desc_nulls_last()],
+        ["committed_at", "committed_offset"],
+        descending=True,
     )
     return latest.select("group_id", "topic", "partition", "committed_offset")
 

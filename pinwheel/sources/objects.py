@@ -30,7 +30,7 @@ def versions_of_day(listing: DataFrame, day, prefix: str = KEY_PREFIX) -> DataFr
 
 def latest_objects(listing: DataFrame) -> DataFrame:
     """The object store as a reader sees it: per key, a version with the greatest last_modified."""
-    newest = first_per_key(listing, ["object_key"], [F.col("last_modified").desc_nulls_last()])
+    newest = first_per_key(listing, ["object_key"], ["last_modified"], descending=True)
     return newest.select(
         "object_key",
         key_segment("object_key", "year").alias("year"),
