@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pinwheel import operators as ops
 from pinwheel.functions import folder_date, json_field_text, key_segment, sanitize_id, utc_date
+from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import ARCHIVE_COLUMNS, CLEAN_COLUMNS, LITERAL_RULES, PIN_RULES, CleaningRules
 from pinwheel.sinks.archive import compact_rows, refile_rows
 from pinwheel.sources.archive import as_date, latest_day, rows_of_day
@@ -196,3 +197,78 @@ def record_schema_of(inferred: DataFrame):
             dt = T.StringType()
         fields.append(T.StructField(row["field"], dt, True))
     return T.StructType(fields)
+
+
+# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+
+_LATEST = _s.LATEST_ARCHIVE_DAY
+_DAY_ROWS = f"SELECT * FROM pin_archive WHERE {_s.on_day(_LATEST)}"
+
+SCAN_DAY_SQL = f"SELECT {_s.ARCHIVE_COLS} FROM pin_archive WHERE {_s.on_day(_LATEST)}"
+
+
+def _daily_sql(count: str, partition: str, lead: str) -> str:
+    exclude = ("ingest_ts", "seq") + tuple(c.strip() for c in partition.split(","))
+    return f"""
+WITH k AS (
+  SELECT *, row_number() OVER (PARTITION BY {partition}
+    ORDER BY ingest_ts DESC NULLS LAST, seq DESC NULLS LAST{_s.tie_order(_s.ARCHIVE_COLS, exclude)}) AS rn
+  FROM (SELECT *, {_s.storage_id()} AS storage_id FROM ({{rows}}) WHERE unique_id IS NOT NULL)),
+n AS (SELECT * REPLACE ({', '.join(f'{_s.nulled(c)} AS {c}' for c in _s.PLACEHOLDERS)}) FROM k WHERE rn = 1)
+SELECT {lead}{_s.clean_projection(count)} FROM n WHERE {_s.CONTENT_OK}
+"""
+
+
+DAILY_CLEAN_SQL = _daily_sql("bigint", "storage_id", "").replace("{rows}", _DAY_ROWS)
+DAILY_CLEAN_LITERAL_SQL = _daily_sql("int", "storage_id", "").replace("{rows}", _DAY_ROWS)
+DAILY_BACKFILL_SQL = _daily_sql("bigint", "year, month, day, storage_id", "year, month, day, ").replace(
+    "{rows}", "SELECT * FROM pin_archive"
+)
+
+SCAN_OBJECT_ARCHIVE_SQL = _s.latest_objects()
+
+_OBJECT_DAY = (
+    "(SELECT max(TRY_CAST(y || '-' || m || '-' || d AS DATE)) FROM (SELECT "
+    f"{_s.key_segment('object_key', 'year')} AS y, {_s.key_segment('object_key', 'month')} AS m, "
+    f"{_s.key_segment('object_key', 'day')} AS d FROM archive_objects))"
+)
+
+DAILY_CLEAN_OBJECTS_SQL = f"""
+WITH o AS ({_s.latest_objects(f"starts_with(object_key, {_s.day_prefix(_OBJECT_DAY)})")}),
+r AS (SELECT object_key, {_s.object_fields('j')} FROM (SELECT *, {_s.valid_json('body')} AS j FROM o) WHERE {_s.is_object('j')}),
+n AS (SELECT * REPLACE ({', '.join(f'{_s.nulled(c)} AS {c}' for c in _s.PLACEHOLDERS)}) FROM r WHERE unique_id IS NOT NULL)
+SELECT object_key, {_s.clean_projection()} FROM n WHERE {_s.CONTENT_OK}
+"""
+
+SCAN_DAY_BOTH_LAYOUTS_SQL = f"""
+SELECT {_s.ARCHIVE_COLS} FROM pin_archive WHERE {_s.on_day(_LATEST)}
+UNION ALL
+SELECT {_s.object_fields('j')}, NULL::TIMESTAMPTZ AS ingest_ts, NULL::BIGINT AS seq, year, month, day
+FROM (SELECT *, {_s.valid_json('body')} AS j
+      FROM ({_s.latest_objects(f"starts_with(object_key, {_s.day_prefix(_LATEST)})")}))
+WHERE {_s.is_object('j')}
+"""
+
+ARCHIVE_COMPACT_DAY_SQL = f"SELECT DISTINCT {_s.ARCHIVE_COLS} FROM pin_archive WHERE {_s.on_day(_LATEST)}"
+
+_FY, _FM, _FD = _s.folder_text("ingest_ts")
+REFILE_ARCHIVE_SQL = f"""
+SELECT category, index, unique_id, title, description, follower_count, tag_list, is_image_or_video,
+  image_src, downloaded, save_location, ingest_ts, seq,
+  CASE WHEN ingest_ts IS NULL THEN year ELSE {_FY} END AS year,
+  CASE WHEN ingest_ts IS NULL THEN month ELSE {_FM} END AS month,
+  CASE WHEN ingest_ts IS NULL THEN day ELSE {_FD} END AS day
+FROM pin_archive
+"""
+
+MISFILED_ROWS_SQL = f"""
+SELECT year, month, day, ingest_ts, seq, unique_id, CAST(fd - {_s.utc_date('ingest_ts')} AS INTEGER) AS days_off
+FROM (SELECT *, {_s.folder_date()} AS fd FROM pin_archive WHERE ingest_ts IS NOT NULL)
+WHERE fd IS NULL OR fd <> {_s.utc_date('ingest_ts')}
+"""
+
+OBJECT_KEY_COLLISIONS_SQL = f"""
+SELECT object_key, list_sort(list(DISTINCT uid) FILTER (WHERE uid IS NOT NULL)) AS ids, count(*) AS n_versions
+FROM (SELECT object_key, {_s.json_text_field(_s.valid_json('body'), 'unique_id')} AS uid FROM archive_objects)
+GROUP BY object_key HAVING count(DISTINCT uid) >= 2
+"""

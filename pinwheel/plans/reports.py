@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pinwheel import operators as ops
 from pinwheel.functions import parse_count
+from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import ARCHIVE_COLUMNS, DEDUP_KEYS, PLACEHOLDERS
 from pinwheel.sources.tables import PIN_ARCHIVE, read_table
 
@@ -75,3 +76,34 @@ def follower_count_quantiles(spark: SparkSession, tables: str, accuracy: int = 1
         F.percentile_approx("v", [0.5, 0.9, 0.99], accuracy).alias("q"),
     )
     return q.select("n", *[F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
+
+
+# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+
+PLACEHOLDER_COUNTS_DAILY_SQL = "\nUNION ALL\n".join(
+    f"SELECT year, month, day, '{c}' AS field, count_if({c} = {_s.q(p)}) AS n FROM pin_archive GROUP BY year, month, day"
+    for c, p in PLACEHOLDERS.items()
+)
+
+DUPLICATE_RATE_DAILY_SQL = f"""
+WITH r AS (SELECT year, month, day, count(*) AS raw_rows FROM pin_archive GROUP BY ALL),
+d AS (SELECT year, month, day, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM pin_archive) GROUP BY ALL),
+k AS (SELECT year, month, day, count(*) AS distinct_keys FROM (
+        SELECT DISTINCT year, month, day, unique_id, {_s.nulled('title')}, {_s.nulled('description')}, {_s.nulled('tag_list')}
+        FROM pin_archive) GROUP BY ALL)
+SELECT r.year, r.month, r.day, raw_rows, distinct_rows, coalesce(distinct_keys, 0) AS distinct_keys
+FROM r JOIN d ON r.year = d.year AND r.month = d.month AND r.day = d.day
+LEFT JOIN k ON r.year = k.year AND r.month = k.month AND r.day = k.day
+"""
+
+COUNT_PARSE_FAILURES_SQL = f"""
+SELECT follower_count, count(*) AS "rows" FROM pin_archive
+WHERE follower_count IS NOT NULL AND follower_count <> {_s.q(PLACEHOLDERS['follower_count'])}
+  AND ({_s.parse_count('follower_count')}) IS NULL
+GROUP BY follower_count
+"""
+
+ARCHIVE_CATEGORY_DAILY_SQL = """
+SELECT year, month, day, category, count(*) AS "rows", count(DISTINCT unique_id) AS pins
+FROM pin_archive GROUP BY year, month, day, category
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pinwheel import operators as ops
+from pinwheel.plans import sql_parts as _s
+from pinwheel.plans.fields import CLEAN_RECORDS_SQL
 from pinwheel.plans.topic import one_side_only, stream_rules_batch
 from pinwheel.schema import CLEAN_COLUMNS, DEDUP_KEYS
 from pinwheel.session import materialize
@@ -85,3 +87,35 @@ def merge_batch_sink(read_served, append):
     return write
 
 
+
+
+# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+
+SERVING_DEDUP_REPAIR_SQL = f"SELECT DISTINCT {_s.CLEAN_COLS} FROM served_pins"
+
+_SAME_KEY = " AND ".join(f"s.{k} IS NOT DISTINCT FROM c.{k}" for k in DEDUP_KEYS)
+
+SERVING_BACKFILL_SQL = f"""
+WITH c AS ({CLEAN_RECORDS_SQL})
+SELECT {_s.CLEAN_COLS} FROM served_pins
+UNION ALL
+SELECT {_s.CLEAN_COLS} FROM c WHERE NOT EXISTS (SELECT 1 FROM served_pins s WHERE {_SAME_KEY})
+"""
+
+_STREAM_KEYS = f"""
+SELECT DISTINCT {_s.KEYS} FROM (
+  SELECT unique_id, {_s.nulled('title')} AS title, {_s.nulled('description')} AS description,
+    {_s.nulled('tag_list')} AS tag_list
+  FROM (SELECT {', '.join(_s.parsed_fields('j'))} FROM ({_s.DECODED_MESSAGES})))
+WHERE {_s.CONTENT_OK}
+"""
+_BATCH_KEYS = f"SELECT DISTINCT {_s.KEYS} FROM ({CLEAN_RECORDS_SQL})"
+
+BATCH_STREAM_KEY_DIFF_SQL = f"""
+SELECT {_s.KEYS}, 'batch_only' AS side FROM ({_BATCH_KEYS} EXCEPT {_STREAM_KEYS})
+UNION ALL
+SELECT {_s.KEYS}, 'stream_only' AS side FROM ({_STREAM_KEYS} EXCEPT {_BATCH_KEYS})
+"""
+
+# The stream leg's dedup keys; used to check the stream jobs, whose surviving rows are open.
+STREAM_CLEAN_KEYS_SQL = _STREAM_KEYS

@@ -112,8 +112,13 @@ def json_int_field(t: str, name: str) -> str:
     )
 
 
-def is_object(t: str) -> str:
-    return f"coalesce(json_valid({t}) AND json_type({t}) = 'OBJECT', false)"
+def valid_json(x: str) -> str:
+    """The text when it is well-formed JSON, else NULL; JSON functions below take this form."""
+    return f"CASE WHEN json_valid({x}) THEN {x} END"
+
+
+def is_object(j: str) -> str:
+    return f"coalesce(json_type({j}) = 'OBJECT', false)"
 
 
 _INT_TEXT = r"^[ \t\n\r\f]*([+-]?[0-9]+)[ \t\n\r\f]*$"
@@ -143,7 +148,7 @@ def checked_fields(t: str) -> list[str]:
 
 def errors_list() -> str:
     items = ", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in RECORD_FIELDS)
-    return f"list_filter([{items}], x -> x IS NOT NULL)"
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
 def parsed_fields(t: str) -> list[str]:
@@ -163,4 +168,60 @@ def parsed_fields(t: str) -> list[str]:
     return out
 
 
-DECODED = "TRY(decode(value))"
+
+
+def tie_order(columns: str, exclude: tuple) -> str:
+    """ORDER BY tail: the listed columns not excluded, ascending with NULL last."""
+    return "".join(f", {c} ASC NULLS LAST" for c in columns.split(", ") if c not in exclude)
+
+
+def key_segment(key: str, name: str) -> str:
+    return f"CASE WHEN regexp_matches({key}, '(^|/){name}=') THEN regexp_extract({key}, '(^|/){name}=([^/]*)', 2) END"
+
+
+LISTING_COLS = "version_id, object_key, last_modified, size_bytes, body"
+
+
+def latest_objects(where: str = "TRUE") -> str:
+    """Newest version per object key (ties by the remaining listing columns), with key folder values."""
+    return f"""
+SELECT object_key, {key_segment('object_key', 'year')} AS year, {key_segment('object_key', 'month')} AS month,
+  {key_segment('object_key', 'day')} AS day, last_modified, body
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY object_key
+    ORDER BY last_modified DESC NULLS LAST{tie_order(LISTING_COLS, ('object_key', 'last_modified'))}) AS rn
+  FROM archive_objects WHERE {where})
+WHERE rn = 1"""
+
+
+def object_fields(body: str = "body") -> str:
+    cols = []
+    for f in RECORD_FIELDS:
+        cols.append(f"{json_int_field(body, f) if f in INT_FIELDS else json_text_field(body, f)} AS {f}")
+    return ", ".join(cols)
+
+
+def day_prefix(day_expr: str) -> str:
+    return (
+        f"'raw_data/year=' || strftime({day_expr}, '%Y') || '/month=' || strftime({day_expr}, '%m') "
+        f"|| '/day=' || strftime({day_expr}, '%d') || '/'"
+    )
+
+
+def archivable(j: str = "j") -> str:
+    return f"(value IS NOT NULL AND {is_object(j)} AND json_extract_string({j}, '$.unique_id') IS NOT NULL)"
+
+
+# Topic messages with the value as text `t` (NULL when not UTF-8) and as checked JSON `j`.
+DECODED_MESSAGES = (
+    "SELECT *, CASE WHEN json_valid(t) THEN t END AS j FROM (SELECT *, TRY(decode(value)) AS t FROM pin_messages)"
+)
+
+
+def resume_positions(group_id: str) -> str:
+    return f"""
+SELECT topic, "partition", committed_offset AS resume_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+    ORDER BY committed_at DESC NULLS LAST, committed_offset DESC NULLS LAST, metadata ASC NULLS LAST) AS rn
+  FROM topic_commits WHERE group_id = {q(group_id)})
+WHERE rn = 1"""

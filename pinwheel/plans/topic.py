@@ -15,6 +15,7 @@ from pinwheel import operators as ops
 from pinwheel.functions import read_record, sanitize_id, utc_date
 from pinwheel.functions.dates import folder_date
 from pinwheel.operators.dedup import first_per_key
+from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import MESSAGE_ID
 from pinwheel.sources.tables import PIN_ARCHIVE, PIN_MESSAGES, TOPIC_COMMITS, read_table
 from pinwheel.streaming.archiver import archived_rows, classify_messages, quarantined_rows
@@ -195,3 +196,70 @@ def stream_rules_batch(messages: DataFrame) -> DataFrame:
     """The stream leg's rows computed as a batch: parse, then the shared cleaning, any survivor per key."""
     return ops.clean_records(ops.parse_json(messages, "value", keep=()), order_by=None)
 
+
+
+# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+
+_DECODED = _s.DECODED_MESSAGES
+_ID = 'topic, "partition", "offset"'
+
+PARSE_JSON_SQL = f"SELECT {_ID}, {', '.join(_s.parsed_fields('j'))} FROM ({_DECODED})"
+
+VALIDATE_TOPIC_SQL = f"""
+SELECT {_ID}, {', '.join(_s.RECORD_FIELDS)}, {_s.errors_list()} AS errors
+FROM (SELECT {_ID}, {', '.join(_s.checked_fields('j'))} FROM ({_DECODED}))
+"""
+
+INVALID_MESSAGE_QUARANTINE_SQL = f"""
+SELECT {_ID}, reason FROM (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+    WHEN j IS NULL THEN 'not_json'
+    WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+    WHEN json_extract_string(j, '$.unique_id') IS NULL THEN 'no_unique_id' END AS reason
+  FROM ({_DECODED}))
+WHERE reason IS NOT NULL
+"""
+
+HOT_PINS_TOP20_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, unique_id ASC) AS INTEGER) AS "rank", unique_id, messages
+FROM (SELECT unique_id, count(*) AS messages FROM (
+        SELECT {_s.parsed_fields('j')[2]} FROM ({_DECODED}))
+      WHERE unique_id IS NOT NULL GROUP BY unique_id)
+QUALIFY "rank" <= 20
+"""
+
+LATE_MESSAGES_SQL = f"""
+SELECT {_ID}, "timestamp", CAST(floor((epoch_us(m) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lateness_seconds
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM pin_messages)
+WHERE m IS NOT NULL AND epoch_us(m) - epoch_us("timestamp") > 3600000000
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS first_missing, nxt - 1 AS last_missing
+FROM (SELECT topic, "partition", "offset", lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM pin_messages))
+WHERE nxt > "offset" + 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (
+  SELECT group_id, topic, "partition", committed_offset, row_number() OVER (PARTITION BY group_id, topic, "partition"
+    ORDER BY committed_at DESC NULLS LAST, committed_offset DESC NULLS LAST, metadata ASC NULLS LAST) AS rn
+  FROM topic_commits),
+e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM pin_messages GROUP BY topic, "partition")
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, coalesce(e.end_offset, 0) AS end_offset,
+  coalesce(e.end_offset, 0) - c.committed_offset AS lag
+FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition" WHERE rn = 1
+"""
+
+TOPIC_ARCHIVE_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT {_s.utc_date('"timestamp"')} AS event_date,
+             {_s.storage_id("json_extract_string(j, '$.unique_id')")} AS storage_id
+           FROM ({_DECODED}) WHERE {_s.archivable()}),
+a AS (SELECT DISTINCT {_s.folder_date()} AS event_date, {_s.storage_id()} AS storage_id
+      FROM pin_archive WHERE unique_id IS NOT NULL)
+SELECT event_date, storage_id, 'topic_only' AS side FROM (SELECT * FROM t EXCEPT SELECT * FROM a)
+UNION ALL
+SELECT event_date, storage_id, 'archive_only' AS side FROM (SELECT * FROM a EXCEPT SELECT * FROM t)
+"""
