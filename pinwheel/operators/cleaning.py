@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pinwheel.functions.counts import count_value
 from pinwheel.functions.text import flag_to_bool, null_if_equal, strip_marker, strip_prefix
@@ -19,9 +20,13 @@ from pinwheel.schema import CLEAN_COLUMNS, CONTENT_COLUMNS, PIN_RULES, PLACEHOLD
 
 
 def null_sentinels(df: DataFrame, mapping: dict | None = None) -> DataFrame:
-    """NULL each column's placeholder on an exact, case-sensitive match; one projection."""
+    """NULL each text column's placeholder on an exact, case-sensitive match; one projection.
+
+    Columns that are absent or no longer text (a parsed count) are left alone.
+    """
     mapping = PLACEHOLDERS if mapping is None else mapping
-    present = {c: null_if_equal(c, p) for c, p in mapping.items() if c in df.columns}
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    present = {c: null_if_equal(c, p) for c, p in mapping.items() if c in text}
     return df.withColumns(present) if present else df
 
 
