@@ -3,7 +3,8 @@
 from pinwheel.functions.counts import count_value, expand_count_suffix, parse_count, parse_count_literal
 from pinwheel.functions.dates import folder_date, folder_values, key_segment, object_key, utc_date, utc_hour
 from pinwheel.functions.records import (
-    check_record,
+    checked_int,
+    checked_text,
     decode_text,
     encode_record,
     has_repeated_key,
@@ -12,12 +13,14 @@ from pinwheel.functions.records import (
     json_field_int,
     json_field_text,
     read_record,
+    record_variant_type,
     top_level_text,
 )
 from pinwheel.functions.text import flag_to_bool, null_if_equal, sanitize_id, strip_marker, strip_prefix
 
 __all__ = [
-    "check_record",
+    "checked_int",
+    "checked_text",
     "count_value",
     "decode_text",
     "encode_record",
@@ -36,6 +39,7 @@ __all__ = [
     "parse_count",
     "parse_count_literal",
     "read_record",
+    "record_variant_type",
     "sanitize_id",
     "strip_marker",
     "strip_prefix",

@@ -5,9 +5,9 @@ Two readers with different strictness:
 * `read_record` is the stream leg's parse: `from_json` against the nullable
   record schema; a bad field becomes NULL on its own, a bad text makes every
   field NULL.
-* `check_record` is the ingest model check: it parses to a VARIANT, so it can
-  see each value's JSON type, coerce scalars the way the record model does, and
-  name the fields at fault.
+* The ingest model check (`operators.validate_records`) parses to a VARIANT,
+  so it can see each value's JSON type, coerce scalars the way the record
+  model does, and name the fields at fault. Its per-field pieces are here.
 """
 
 from __future__ import annotations
@@ -78,7 +78,13 @@ def json_field_int(text, name: str) -> Column:
     return F.when(kind.rlike(_INTEGRAL), F.try_variant_get(fv, "$", "bigint"))
 
 
-def _checked_int(fv: Column, kind: Column) -> Column:
+def record_variant_type(fields=RECORD_FIELDS) -> str:
+    """A struct type with every record field as VARIANT, for one-pass field extraction."""
+    return "struct<" + ",".join(f"{f}:variant" for f in fields) + ">"
+
+
+def checked_int(fv: Column, kind: Column) -> Column:
+    """An integer field as the record model coerces it: JSON integer, fraction (truncated) or integer text; 32 bits."""
     as_text = F.try_variant_get(fv, "$", "string")
     return (
         F.when(kind.rlike(_INTEGRAL), F.try_variant_get(fv, "$", "int"))
@@ -90,33 +96,11 @@ def _checked_int(fv: Column, kind: Column) -> Column:
     )
 
 
-def _checked_text(fv: Column, kind: Column) -> Column:
+def checked_text(fv: Column, kind: Column) -> Column:
+    """A text field as the record model coerces it: a string as is, a number or boolean as its JSON text."""
     return F.when(kind.rlike(_SCALAR), F.try_variant_get(fv, "$", "string"))
 
 
-def check_record(text, fields=RECORD_FIELDS, int_fields=INT_FIELDS) -> Column:
-    """Struct of the typed record fields plus `errors`, the names of the failing fields.
-
-    A NULL, empty or malformed text, a top level that is not an object, or an
-    object repeating a key fails every field. Otherwise a field fails when it is
-    missing or null; an integer field takes a JSON integer, a fraction truncated
-    toward zero, or a string holding a signed integer with surrounding blanks,
-    within 32 bits; a text field takes a string as is and a number or boolean as
-    its JSON text. Arrays and objects fail. A failing field is NULL.
-    """
-    t = _col(text)
-    v = F.try_parse_json(t)
-    whole = is_json_object(t) & ~has_repeated_key(t) & v.isNotNull()
-    values = {}
-    for name in fields:
-        fv = F.try_variant_get(v, f"$.{name}", "variant")
-        kind = F.schema_of_variant(fv)
-        checked = _checked_int(fv, kind) if name in int_fields else _checked_text(fv, kind)
-        values[name] = F.when(whole, checked)
-    errors = F.array_compact(F.array(*[F.when(values[n].isNull(), F.lit(n)) for n in fields]))
-    return F.struct(*[values[n].alias(n) for n in fields], errors.alias("errors"))
-
-
 def encode_record(fields=RECORD_FIELDS) -> Column:
     """JSON object text of the record fields in order, NULL written as null."""
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})

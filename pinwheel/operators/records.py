@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pinwheel.functions.records import check_record, decode_text, encode_record, read_record
-from pinwheel.schema import MESSAGE_ID, RECORD_FIELDS, RECORD_SCHEMA
+from pinwheel.functions.records import (
+    checked_int,
+    checked_text,
+    decode_text,
+    encode_record,
+    read_record,
+    record_variant_type,
+)
+from pinwheel.schema import INT_FIELDS, MESSAGE_ID, RECORD_FIELDS, RECORD_SCHEMA
 
 
 def _text_of(df: DataFrame, col: str):
@@ -18,10 +25,63 @@ def _text_of(df: DataFrame, col: str):
     return F.col(col)
 
 
-def validate_records(df: DataFrame, col: str = "body", keep: Sequence[str] = ("request_id",)) -> DataFrame:
-    """`keep` columns, the 11 typed record fields and `errors` (empty when valid)."""
-    checked = df.select(*keep, check_record(_text_of(df, col)).alias("__r"))
-    return checked.select(*keep, "__r.*")
+def _barrier(*cols):
+    """The given columns produced by a one-row generator.
+
+    Catalyst does not push a filter on generated columns below the
+    generator, so an expensive expression here is computed once per row
+    however many filters above it read what it produced.
+    """
+    return F.inline(F.array(F.struct(*cols)))
+
+
+def validate_records(
+    df: DataFrame, col: str = "body", keep: Sequence[str] = ("request_id",), fields: Sequence[str] = RECORD_FIELDS
+) -> DataFrame:
+    """`keep` columns, the typed record fields and `errors`, the failing field names (empty when valid).
+
+    A NULL, empty or malformed text, a top level that is not an object, or an
+    object repeating a top-level key fails every field. Otherwise a field fails
+    when missing or null; an integer field takes a JSON integer, a fraction
+    truncated toward zero, or a string holding a signed integer with
+    surrounding blanks, within 32 bits; a text field takes a string as is and a
+    number or boolean as its JSON text; arrays and objects fail. A failing
+    field is NULL.
+
+    The text is parsed once and each field extracted once: the object is
+    cast in one pass to a struct of VARIANT fields, and the per-field checks
+    run on those small values. The result leaves through a generator, so
+    filters on the checked fields stay above it instead of being rewritten
+    into copies of the whole check.
+    """
+    keep = list(keep)
+    text = df.select(*keep, _text_of(df, col).alias("__t"))
+    parsed = text.select(*keep, F.try_parse_json("__t").alias("__v"), F.json_object_keys("__t").alias("__k"))
+    whole = (
+        F.col("__k").isNotNull() & (F.size("__k") == F.size(F.array_distinct("__k"))) & F.col("__v").isNotNull()
+    )
+    split = parsed.select(
+        *keep,
+        F.coalesce(whole, F.lit(False)).alias("__whole"),
+        F.try_variant_get("__v", "$", record_variant_type(fields)).alias("__r"),
+    )
+    typed = split.select(
+        *keep, "__whole",
+        *[F.col(f"__r.{f}").alias(f"__fv_{f}") for f in fields],
+        *[F.schema_of_variant(F.col(f"__r.{f}")).alias(f"__kind_{f}") for f in fields],
+    )
+    values = typed.select(
+        *keep,
+        *[
+            F.when(
+                F.col("__whole"),
+                (checked_int if f in INT_FIELDS else checked_text)(F.col(f"__fv_{f}"), F.col(f"__kind_{f}")),
+            ).alias(f)
+            for f in fields
+        ],
+    )
+    errors = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in fields]))
+    return values.select(*keep, _barrier(*[F.col(f) for f in fields], errors.alias("errors")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -41,8 +101,9 @@ def decode_value(df: DataFrame, keep: Sequence[str] = MESSAGE_ID, col: str = "va
 
 def parse_json(df: DataFrame, col: str = "value", keep: Sequence[str] = MESSAGE_ID, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """`keep` columns plus the record fields read from the JSON text in `col`."""
-    parsed = df.select(*keep, read_record(_text_of(df, col), schema).alias("__r"))
-    return parsed.select(*keep, *[F.col(f"__r.{f.name}").alias(f.name) for f in schema.fields])
+    # One parse per row: the fields leave through a generator, so later
+    # filters on them are not rewritten into further parses of the text.
+    return df.select(*keep, F.inline(F.array(read_record(_text_of(df, col), schema))))
 
 
 def encode_json(df: DataFrame, keep: Sequence[str] = ("seq",), fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
