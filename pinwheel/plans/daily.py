@@ -27,7 +27,8 @@ def clean_day(day_rows: DataFrame, rules: CleaningRules = PIN_RULES) -> DataFram
     arrival per storage id stands in for it; the shared rules then apply (their
     dedup finds nothing more, so it is not run again).
     """
-    keyed = day_rows.filter(F.col("unique_id").isNotNull()).withColumn("storage_id", sanitize_id("unique_id"))
+    needed = [c for c in day_rows.columns if c in set(rules.columns) | {"ingest_ts", "seq"}]
+    keyed = day_rows.select(*needed).filter(F.col("unique_id").isNotNull()).withColumn("storage_id", sanitize_id("unique_id"))
     latest = ops.latest_per_key(keyed, ["storage_id"])
     out = ops.null_sentinels(latest, rules.placeholders)
     out = ops.require_non_null(out, rules.content, rules.at_least)
@@ -40,7 +41,8 @@ def clean_days(archive: DataFrame, rules: CleaningRules = PIN_RULES) -> DataFram
     Days are independent, so the whole archive is one job keyed by
     (day, storage id) rather than one job per day.
     """
-    keyed = archive.filter(F.col("unique_id").isNotNull()).withColumn("storage_id", sanitize_id("unique_id"))
+    needed = [c for c in archive.columns if c in set(rules.columns) | {"ingest_ts", "seq", "year", "month", "day"}]
+    keyed = archive.select(*needed).filter(F.col("unique_id").isNotNull()).withColumn("storage_id", sanitize_id("unique_id"))
     latest = ops.latest_per_key(keyed, ["year", "month", "day", "storage_id"])
     out = ops.null_sentinels(latest, rules.placeholders)
     out = ops.require_non_null(out, rules.content, rules.at_least)
@@ -208,7 +210,7 @@ SCAN_DAY_SQL = f"SELECT {_s.ARCHIVE_COLS} FROM pin_archive WHERE {_s.on_day(_LAT
 
 
 def _daily_sql(count: str, partition: str, lead: str) -> str:
-    exclude = ("ingest_ts", "seq") + tuple(c.strip() for c in partition.split(","))
+    exclude = ("ingest_ts", "seq", "index", "year", "month", "day") + tuple(c.strip() for c in partition.split(","))
     return f"""
 WITH k AS (
   SELECT *, row_number() OVER (PARTITION BY {partition}
