@@ -132,6 +132,22 @@ def scan_day_both_layouts(spark: SparkSession, tables: str, day=None) -> DataFra
     return lines.unionByName(objects)
 
 
+def migrate_object_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Every object of the old one-object-per-record store as archive rows, newest version per key.
+
+    What moving the old store into the JSON Lines archive writes; see
+    `write_migrated_objects`.
+    """
+    return object_records(latest_objects(_objects(spark, tables))).select(*ARCHIVE_COLUMNS)
+
+
+def write_migrated_objects(spark: SparkSession, tables: str, root: str, files_per_day: int = 4) -> None:
+    """Append the old store's records to the day folders of the archive at `root`."""
+    from pinwheel.sources.archive import write_archive
+
+    write_archive(migrate_object_archive(spark, tables), root, files_per_day=files_per_day)
+
+
 def archive_compact_day(spark: SparkSession, tables: str, day=None) -> DataFrame:
     """One day's rows with retried-write repeats removed (what compaction writes back)."""
     archive = _archive(spark, tables)
@@ -269,6 +285,12 @@ FROM (SELECT *, {_s.folder_date()} AS fd FROM pin_archive WHERE ingest_ts IS NOT
 WHERE fd IS NULL OR fd <> {_s.utc_date('ingest_ts')}
 """
 
+MIGRATE_OBJECT_ARCHIVE_SQL = f"""
+SELECT {_s.object_fields('j')}, NULL::TIMESTAMPTZ AS ingest_ts, NULL::BIGINT AS seq, year, month, day
+FROM (SELECT *, {_s.valid_json('body')} AS j FROM ({_s.latest_objects()}))
+WHERE {_s.is_object('j')}
+"""
+
 OBJECT_KEY_COLLISIONS_SQL = f"""
 SELECT object_key, list_sort(list(DISTINCT uid) FILTER (WHERE uid IS NOT NULL)) AS ids, count(*) AS n_versions
 FROM (SELECT object_key, {_s.json_text_field(_s.valid_json('body'), 'unique_id')} AS uid FROM archive_objects)

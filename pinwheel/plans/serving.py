@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinwheel import operators as ops
 from pinwheel.plans import sql_parts as _s
@@ -35,6 +36,22 @@ def serving_dedup_repair(spark: SparkSession, tables: str) -> DataFrame:
     return ops.distinct_rows(_served(spark, tables))
 
 
+def serving_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Dedup keys of the serving table held by more than one distinct row, with counts.
+
+    Sizes what an upsert by key would collapse, and shows the rows that
+    disagree (an older cleaner's paths, edited fields) rather than plain
+    replays.
+    """
+    served = _served(spark, tables)
+    # Distinct rows first (replays collapse map-side), then per key.
+    per_row = served.groupBy(*CLEAN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = per_row.groupBy(*DEDUP_KEYS).agg(
+        F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("variants")
+    )
+    return per_key.filter(F.col("variants") >= 2)
+
+
 def serving_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """The serving table plus each clean archive row whose key it lacks."""
     served = _served(spark, tables)
@@ -93,6 +110,12 @@ def merge_batch_sink(read_served, append):
 
 SERVING_DEDUP_REPAIR_SQL = f"SELECT DISTINCT {_s.CLEAN_COLS} FROM served_pins"
 
+SERVING_KEY_CONFLICTS_SQL = f"""
+SELECT {_s.KEYS}, sum(copies)::BIGINT AS "rows", count(*) AS variants
+FROM (SELECT {_s.CLEAN_COLS}, count(*) AS copies FROM served_pins GROUP BY ALL)
+GROUP BY {_s.KEYS} HAVING count(*) >= 2
+"""
+
 _SAME_KEY = " AND ".join(f"s.{k} IS NOT DISTINCT FROM c.{k}" for k in DEDUP_KEYS)
 
 SERVING_BACKFILL_SQL = f"""
