@@ -7,15 +7,24 @@ temporary folder, so a lost executor or a restarted driver still finds it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is set."""
+    """The shared checkpoint folder of the session.
+
+    A cluster names it in `spark.checkpoint.dir`; without one, a cluster job
+    stops here. A local session (one machine, as in tests) without one gets a
+    new temporary folder, which is then the session's checkpoint folder.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pinwheel-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: set it to a shared folder (for example "
