@@ -35,6 +35,17 @@ def clean_day(day_rows: DataFrame, rules: CleaningRules = PIN_RULES) -> DataFram
     return ops.project_clean(ops.normalise_fields(out, rules), rules.columns)
 
 
+def run_daily(spark: SparkSession, root: str, day=None, fmt: str = "json", rules: CleaningRules = PIN_RULES) -> DataFrame:
+    """The scheduled daily job over a folder archive: one day's folder (yesterday in UTC by default), cleaned.
+
+    Only that day's folder is listed and read; a day without a folder gives
+    no rows.
+    """
+    from pinwheel.sources.archive import scan_day as scan_day_folder
+
+    return clean_day(scan_day_folder(spark, root, day, fmt), rules)
+
+
 def clean_days(archive: DataFrame, rules: CleaningRules = PIN_RULES) -> DataFrame:
     """The daily clean of every folder day at once, labelled by day.
 
