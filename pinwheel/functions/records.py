@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pinwheel.schema import INT_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
+from pinwheel.schema import RECORD_FIELDS, RECORD_SCHEMA
 
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 _FRACTIONAL = r"^(FLOAT|DOUBLE|DECIMAL\([0-9]+,[1-9][0-9]*\))$"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pinwheel import operators as ops
 from pinwheel.functions import folder_date, json_field_text, key_segment, sanitize_id, utc_date
 from pinwheel.plans import sql_parts as _s
-from pinwheel.schema import ARCHIVE_COLUMNS, CLEAN_COLUMNS, LITERAL_RULES, PIN_RULES, CleaningRules
+from pinwheel.schema import ARCHIVE_COLUMNS, LITERAL_RULES, PIN_RULES, CleaningRules
 from pinwheel.sinks.archive import compact_rows, refile_rows
 from pinwheel.sources.archive import as_date, latest_day, rows_of_day
 from pinwheel.sources.objects import latest_objects, object_records, versions_of_day

@@ -9,6 +9,7 @@ from pinwheel import operators as ops
 from pinwheel.plans.daily import clean_day, clean_days
 from pinwheel.schema import ARCHIVE_SCHEMA, CLEAN_COLUMNS, DEDUP_KEYS
 
+# Hand-written pin rows, made up for the test: one base record and the change each row makes.
 TS = dt.datetime(2024, 1, 5, 12, 0, tzinfo=dt.timezone.utc)
 BASE = dict(
     category="diy", index=1, unique_id="a-1", title="Shelf", description="Oak shelf", follower_count="25k",

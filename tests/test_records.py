@@ -7,6 +7,7 @@ import pytest
 from pinwheel import operators as ops
 from pinwheel.schema import RECORD_FIELDS
 
+# A made-up pin record for the test; each case changes one part of it.
 BASE = {
     "category": "diy",
     "index": 1,

@@ -19,6 +19,7 @@ def test_jdbc_batch_sink_skips_logged_batches(spark, monkeypatch):
 
     monkeypatch.setattr(jdbc, "jdbc_sink", fake_sink)
     monkeypatch.setattr(jdbc, "_delivered", lambda spark_, url, t, p, batch_id: batch_id in log)
+    # Made-up connection details; no database is contacted.
     sink = jdbc.jdbc_batch_sink("jdbc:made-up://db", "experimental_data", {"user": "made-up"})
     batch = spark.range(5).selectExpr("CAST(id AS STRING) AS unique_id")
     sink(batch, 0)
