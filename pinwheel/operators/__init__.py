@@ -9,7 +9,14 @@ from pinwheel.operators.cleaning import (
     project_clean,
     require_non_null,
 )
-from pinwheel.operators.dedup import any_per_key, dedup_rows, distinct_rows, first_per_key, latest_per_key
+from pinwheel.operators.dedup import (
+    any_per_key,
+    broadcast_if_small,
+    dedup_rows,
+    distinct_rows,
+    first_per_key,
+    latest_per_key,
+)
 from pinwheel.operators.limits import preview
 from pinwheel.operators.records import (
     accepted,
@@ -24,6 +31,7 @@ from pinwheel.operators.records import (
 __all__ = [
     "accepted",
     "any_per_key",
+    "broadcast_if_small",
     "clean_records",
     "decode_value",
     "dedup_rows",
