@@ -11,7 +11,7 @@ from pinwheel.operators.cleaning import normalise_fields, null_sentinels, projec
 from pinwheel.operators.records import parse_json
 from pinwheel.schema import PIN_RULES, CleaningRules
 from pinwheel.streaming.dedup import stream_dedup
-from pinwheel.streaming.delivery import foreach_batch
+from pinwheel.streaming.delivery import foreach_batch, use_rocksdb_state
 
 
 def parse_messages(messages: DataFrame, keep=("timestamp",)) -> DataFrame:
@@ -44,7 +44,14 @@ def start_stream_clean(
     rules: CleaningRules = PIN_RULES,
     watermark: str | None = None,
     trigger: dict | None = None,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
-    """Topic to clean rows to `sink(batch_df, batch_id)`, continuously, checkpointed."""
+    """Topic to clean rows to `sink(batch_df, batch_id)`, continuously, checkpointed.
+
+    The dedup state lives for the life of the query, so by default it is kept
+    in RocksDB (off-heap, checkpointed to the shared folder).
+    """
+    if rocksdb_state:
+        use_rocksdb_state(messages.sparkSession)
     cleaned = clean_stream(parse_messages(messages), rules, watermark)
     return foreach_batch(cleaned, sink, checkpoint, trigger)
