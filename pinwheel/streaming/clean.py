@@ -14,7 +14,7 @@ from pinwheel.streaming.dedup import stream_dedup
 from pinwheel.streaming.delivery import foreach_batch, use_rocksdb_state
 
 
-def parse_messages(messages: DataFrame, keep=("timestamp",)) -> DataFrame:
+def parse_messages(messages: DataFrame, keep=("timestamp", "partition", "offset")) -> DataFrame:
     """Message values read as records, with the envelope columns in `keep`."""
     return parse_json(messages, keep=keep)
 
@@ -24,15 +24,18 @@ def clean_stream(
     rules: CleaningRules = PIN_RULES,
     watermark: str | None = None,
     event_time: str = "timestamp",
+    salt_buckets: int | None = 16,
 ) -> DataFrame:
     """The shared cleaning over a stream of records.
 
     The sparse-row filter runs before the stateful dedup (it reads only key
-    columns), so rows it drops never enter the state store.
+    columns), so rows it drops never enter the state store. The dedup is
+    salted (see `stream_dedup`) when the records carry the message position.
     """
     out = null_sentinels(records, rules.placeholders)
     out = require_non_null(out, rules.content, rules.at_least)
-    out = stream_dedup(out, rules.keys, watermark, event_time)
+    salt = salt_buckets if {"partition", "offset"} <= set(records.columns) else None
+    out = stream_dedup(out, rules.keys, watermark, event_time, salt_buckets=salt)
     out = normalise_fields(out, rules)
     return project_clean(out, rules.columns)
 
@@ -45,6 +48,7 @@ def start_stream_clean(
     watermark: str | None = None,
     trigger: dict | None = None,
     rocksdb_state: bool = True,
+    salt_buckets: int | None = 16,
 ) -> StreamingQuery:
     """Topic to clean rows to `sink(batch_df, batch_id)`, continuously, checkpointed.
 
@@ -53,5 +57,5 @@ def start_stream_clean(
     """
     if rocksdb_state:
         use_rocksdb_state(messages.sparkSession)
-    cleaned = clean_stream(parse_messages(messages), rules, watermark)
+    cleaned = clean_stream(parse_messages(messages), rules, watermark, salt_buckets=salt_buckets)
     return foreach_batch(cleaned, sink, checkpoint, trigger)

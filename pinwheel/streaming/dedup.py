@@ -5,12 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pinwheel.schema import DEDUP_KEYS
 
+_SALT = "__salt"
+
+
+def _dedup(df: DataFrame, keys: list, watermark: str | None) -> DataFrame:
+    return df.dropDuplicatesWithinWatermark(keys) if watermark else df.dropDuplicates(keys)
+
 
 def stream_dedup(
-    df: DataFrame, keys: Sequence[str] = DEDUP_KEYS, watermark: str | None = None, event_time: str = "timestamp"
+    df: DataFrame,
+    keys: Sequence[str] = DEDUP_KEYS,
+    watermark: str | None = None,
+    event_time: str = "timestamp",
+    salt_buckets: int | None = None,
+    salt_by: Sequence[str] = ("partition", "offset"),
 ) -> DataFrame:
     """Drop rows whose key was already seen in this or an earlier micro-batch.
 
@@ -18,7 +30,19 @@ def stream_dedup(
     life of the query. With a watermark (for example '1 hour') on `event_time`,
     rows behind it are dropped and a key's state expires that long after the
     key was first seen, so the state stays bounded.
+
+    With `salt_buckets`, a hot key is split before its shuffle: the first
+    stage deduplicates on (key, salt), the salt a hash of `salt_by` (the
+    message position, so a re-run batch salts alike), which spreads one key's
+    rows over that many tasks; the second stage deduplicates on the key and
+    receives at most `salt_buckets` rows per key over the life of the query.
+    The price is a second, small shuffle and a second state entry per key.
     """
+    keys = list(keys)
     if watermark:
-        return df.withWatermark(event_time, watermark).dropDuplicatesWithinWatermark(list(keys))
-    return df.dropDuplicates(list(keys))
+        df = df.withWatermark(event_time, watermark)
+    if not salt_buckets:
+        return _dedup(df, keys, watermark)
+    salted = df.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets)))
+    first = _dedup(salted, keys + [_SALT], watermark)
+    return _dedup(first, keys, watermark).drop(_SALT)

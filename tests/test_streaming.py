@@ -35,22 +35,26 @@ def _drop(spark, folder, name, pins, first_offset):
     spark.createDataFrame(msgs, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
-def _run(spark, source, out, checkpoint, watermark):
-    records = parse_messages(topic_files_source(spark, source), keep=("timestamp",))
-    run_available(stream_dedup(records, DEDUP_KEYS, watermark, "timestamp"), batch_files_sink(out), checkpoint)
+def _run(spark, source, out, checkpoint, watermark, salt=None):
+    records = parse_messages(topic_files_source(spark, source))
+    deduped = stream_dedup(records, DEDUP_KEYS, watermark, "timestamp", salt_buckets=salt)
+    run_available(deduped, batch_files_sink(out), checkpoint)
     return read_batch_files(spark, out)
 
 
-@pytest.mark.parametrize("watermark,second", [(None, {"c", "late"}), ("1 hour", {"c"})])
-def test_restart_keeps_dedup_state(spark, scratch, watermark, second):
+@pytest.mark.parametrize(
+    "watermark,salt,second",
+    [(None, None, {"c", "late"}), ("1 hour", None, {"c"}), (None, 4, {"c", "late"}), ("1 hour", 4, {"c"})],
+)
+def test_restart_keeps_dedup_state(spark, scratch, watermark, salt, second):
     source, out, cp = f"{scratch}/topic", f"{scratch}/out", f"{scratch}/cp"
     _drop(spark, source, "drop=1", RUN1, 0)
-    first = _run(spark, source, out, cp, watermark)
+    first = _run(spark, source, out, cp, watermark, salt)
     first_ids = {r["unique_id"] for r in first.collect()}
     last = max(r["batch_id"] for r in first.collect())
     assert first_ids == {"a", "b"}
     _drop(spark, source, "drop=2", RUN2, 3)
-    after = _run(spark, source, out, cp, watermark).filter(F.col("batch_id") > last)
+    after = _run(spark, source, out, cp, watermark, salt).filter(F.col("batch_id") > last)
     assert {r["unique_id"] for r in after.collect()} == second
 
 
@@ -148,3 +152,11 @@ def test_serving_append_law(spark, tables):
     served = spark.read.parquet(f"{tables}/served_pins.parquet").count()
     stream = streams.stream_clean(spark, tables).count()
     assert serving.serving_append(spark, tables).count() == served + stream
+
+
+def test_salted_dedup_splits_a_hot_key_before_its_shuffle(spark, tables):
+    from pinwheel.plans.streams import topic_stream
+    from pinwheel.streaming import clean_stream
+
+    plan = clean_stream(parse_messages(topic_stream(spark, tables)))._jdf.queryExecution().logical().toString()
+    assert plan.count("Deduplicate") == 2 and "__salt" in plan
