@@ -8,15 +8,14 @@ from pinwheel.operators.records import to_messages
 from pinwheel.schema import RECORD_FIELDS
 
 
+def kafka_sink_options(servers: str, topic: str) -> dict:
+    """Options of Spark's Kafka sink for one topic."""
+    return {"kafka.bootstrap.servers": servers, "topic": topic}
+
+
 def kafka_sink(df: DataFrame, servers: str, topic: str, fields=RECORD_FIELDS) -> None:
     """Publish one keyless UTF-8 JSON message per row (needs the spark-sql-kafka connector)."""
-    (
-        to_messages(df, fields)
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .save()
-    )
+    to_messages(df, fields).write.format("kafka").options(**kafka_sink_options(servers, topic)).save()
 
 
 def topic_files_sink(df: DataFrame, path: str, topic: str, fields=RECORD_FIELDS) -> None:

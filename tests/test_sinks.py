@@ -51,3 +51,36 @@ def test_messages_are_keyless_utf8_json(spark):
     assert msg["key"] is None
     decoded = json.loads(bytes(msg["value"]).decode("utf-8"))
     assert list(decoded) == list(RECORD_FIELDS) and decoded == rec
+
+
+def test_kafka_options():
+    from pinwheel.sinks.kafka import kafka_sink_options
+    from pinwheel.sources.topic import kafka_source_options
+
+    opts = kafka_source_options("broker:9092", "pins.raw", max_offsets_per_trigger=1000, groupIdPrefix="pinwheel")
+    assert opts == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "pins.raw",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "1000",
+        "groupIdPrefix": "pinwheel",
+    }
+    assert kafka_sink_options("broker:9092", "pins.raw") == {"kafka.bootstrap.servers": "broker:9092", "topic": "pins.raw"}
+
+
+def test_starting_offsets_from_commits(spark):
+    import json
+
+    from pinwheel.plans.topic import resume_positions
+    from pinwheel.sources.topic import starting_offsets_json
+
+    commits = spark.createDataFrame(
+        [("g", "pins", 0, 5, "2024-02-01 00:00:00"), ("g", "pins", 0, 9, "2024-02-02 00:00:00"),
+         ("g", "pins", 1, 7, "2024-02-02 00:00:00"), ("g", "pins", 1, 3, "2024-02-02 00:00:00"),
+         ("other", "pins", 1, 99, "2024-02-03 00:00:00")],
+        "group_id string, topic string, partition int, committed_offset long, committed_at string",
+    ).selectExpr("group_id", "topic", "partition", "committed_offset", "CAST(committed_at AS TIMESTAMP) AS committed_at",
+                 "CAST(NULL AS STRING) AS metadata")
+    positions = resume_positions(commits, "g")
+    assert json.loads(starting_offsets_json(positions, "pins")) == {"pins": {"0": 9, "1": 7}}
