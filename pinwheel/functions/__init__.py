@@ -3,6 +3,7 @@
 from pinwheel.functions.counts import count_value, expand_count_suffix, parse_count, parse_count_literal
 from pinwheel.functions.dates import folder_date, folder_values, key_segment, object_key, utc_date, utc_hour
 from pinwheel.functions.records import (
+    as_generated,
     checked_int,
     checked_text,
     decode_text,
@@ -15,10 +16,13 @@ from pinwheel.functions.records import (
     read_record,
     record_variant_type,
     top_level_text,
+    variant_int,
+    variant_text,
 )
 from pinwheel.functions.text import flag_to_bool, null_if_equal, sanitize_id, strip_marker, strip_prefix
 
 __all__ = [
+    "as_generated",
     "checked_int",
     "checked_text",
     "count_value",
@@ -46,4 +50,6 @@ __all__ = [
     "top_level_text",
     "utc_date",
     "utc_hour",
+    "variant_int",
+    "variant_text",
 ]

@@ -59,25 +59,36 @@ def top_level_text(text, name: str) -> Column:
     return F.get_json_object(_col(text), f"$.{name}")
 
 
-def json_field_text(text, name: str) -> Column:
-    """A top-level field of a JSON object as text: strings as is, other scalars as their JSON text.
+def variant_text(fv: Column, kind: Column) -> Column:
+    """A VARIANT scalar as text (a string as is, a number or boolean as its JSON text); NULL otherwise.
 
-    NULL when the text is not an object, or the field is missing, null, an array or an object.
+    `kind` is `schema_of_variant(fv)`.
     """
-    v = F.try_parse_json(_col(text))
-    fv = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(fv)
     return F.when(kind.rlike(_SCALAR), F.try_variant_get(fv, "$", "string"))
 
 
-def json_field_int(text, name: str) -> Column:
-    """A top-level field of a JSON object read as BIGINT only when it is a JSON integer."""
-    v = F.try_parse_json(_col(text))
-    fv = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(fv)
+def variant_int(fv: Column, kind: Column) -> Column:
+    """A VARIANT as BIGINT only when it holds a JSON integer that fits."""
     return F.when(kind.rlike(_INTEGRAL), F.try_variant_get(fv, "$", "bigint"))
 
 
+def json_field_text(text, name: str) -> Column:
+    """One top-level field of a JSON object as text, as `variant_text` reads it.
+
+    NULL when the text is not an object, or the field is missing, null, an
+    array or an object. For several fields of one text, parse once instead
+    (see `sources.objects.object_records`).
+    """
+    fv = F.try_variant_get(F.try_parse_json(_col(text)), f"$.{name}", "variant")
+    return variant_text(fv, F.schema_of_variant(fv))
+
+
+def json_field_int(text, name: str) -> Column:
+    """One top-level field of a JSON object as BIGINT, only when it is a JSON integer."""
+    fv = F.try_variant_get(F.try_parse_json(_col(text)), f"$.{name}", "variant")
+    return variant_int(fv, F.schema_of_variant(fv))
+
+
 def record_variant_type(fields=RECORD_FIELDS) -> str:
     """A struct type with every record field as VARIANT, for one-pass field extraction."""
     return "struct<" + ",".join(f"{f}:variant" for f in fields) + ">"
@@ -101,6 +112,17 @@ def checked_text(fv: Column, kind: Column) -> Column:
     return F.when(kind.rlike(_SCALAR), F.try_variant_get(fv, "$", "string"))
 
 
+def as_generated(*cols) -> Column:
+    """The given columns emitted by a one-row generator (`inline` of a one-element array).
+
+    Catalyst does not push a filter on generated columns below the
+    generator, so the expressions here are computed once per row however
+    many filters above read them; without it, each filter on a field would
+    be rewritten into another copy of the JSON parse behind it.
+    """
+    return F.inline(F.array(F.struct(*cols)))
+
+
 def encode_record(fields=RECORD_FIELDS) -> Column:
     """JSON object text of the record fields in order, NULL written as null."""
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pinwheel.functions.records import (
+    as_generated,
     checked_int,
     checked_text,
     decode_text,
@@ -25,16 +26,6 @@ def _text_of(df: DataFrame, col: str):
     return F.col(col)
 
 
-def _barrier(*cols):
-    """The given columns produced by a one-row generator.
-
-    Catalyst does not push a filter on generated columns below the
-    generator, so an expensive expression here is computed once per row
-    however many filters above it read what it produced.
-    """
-    return F.inline(F.array(F.struct(*cols)))
-
-
 def validate_records(
     df: DataFrame, col: str = "body", keep: Sequence[str] = ("request_id",), fields: Sequence[str] = RECORD_FIELDS
 ) -> DataFrame:
@@ -81,7 +72,7 @@ def validate_records(
         ],
     )
     errors = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in fields]))
-    return values.select(*keep, _barrier(*[F.col(f) for f in fields], errors.alias("errors")))
+    return values.select(*keep, as_generated(*[F.col(f) for f in fields], errors.alias("errors")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -101,8 +92,7 @@ def decode_value(df: DataFrame, keep: Sequence[str] = MESSAGE_ID, col: str = "va
 
 def parse_json(df: DataFrame, col: str = "value", keep: Sequence[str] = MESSAGE_ID, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """`keep` columns plus the record fields read from the JSON text in `col`."""
-    # One parse per row: the fields leave through a generator, so later
-    # filters on them are not rewritten into further parses of the text.
+    # One parse per row: the fields leave through a generator (see as_generated).
     return df.select(*keep, F.inline(F.array(read_record(_text_of(df, col), schema))))
 
 
