@@ -112,6 +112,17 @@ def write_backfill(spark: SparkSession, tables: str, out: str, fmt: str = "parqu
     )
 
 
+def read_backfill(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Clean rows written by `write_backfill`, folder values read back as zero-padded text."""
+    from pyspark.sql import types as T
+
+    from pinwheel.schema import CLEAN_SCHEMA
+
+    schema = T.StructType(CLEAN_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("year", "month", "day")])
+    df = spark.read.schema(schema).format(fmt).load(path)
+    return df.select("year", "month", "day", *[f.name for f in CLEAN_SCHEMA.fields])
+
+
 def _objects(spark, tables):
     return read_table(spark, tables, ARCHIVE_OBJECTS)
 

@@ -3,6 +3,7 @@
 from pinwheel.streaming.archiver import classify_messages, failure_reason, start_archiver
 from pinwheel.streaming.clean import clean_stream, parse_messages, start_stream_clean
 from pinwheel.streaming.dedup import stream_dedup
+from pinwheel.streaming.gate import gate_batch_writer, start_gate
 from pinwheel.streaming.delivery import batch_files_sink, foreach_batch, run_available, use_rocksdb_state
 
 __all__ = [
@@ -11,9 +12,11 @@ __all__ = [
     "clean_stream",
     "failure_reason",
     "foreach_batch",
+    "gate_batch_writer",
     "parse_messages",
     "run_available",
     "start_archiver",
+    "start_gate",
     "start_stream_clean",
     "stream_dedup",
     "use_rocksdb_state",
