@@ -65,10 +65,12 @@ def archive_category_daily(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def follower_count_quantiles(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
+def follower_count_quantiles(spark: SparkSession, tables: str, accuracy: int = 1_000) -> DataFrame:
     """Exact count and approximate 50th, 90th and 99th percentiles of parsed follower counts.
 
-    `accuracy` 10000 keeps each rank within 0.0001 n of the exact one.
+    `accuracy` 1000 keeps each rank within 0.001 n of the exact one, ten times
+    inside the 0.01 n the report needs; each map task sends one sketch of that
+    size to the final merge, so a finer accuracy would only grow that merge.
     """
     values = _archive(spark, tables).select(parse_count("follower_count").alias("v")).filter(F.col("v").isNotNull())
     q = values.agg(
