@@ -239,7 +239,7 @@ def record_schema_of(inferred: DataFrame):
     return T.StructType(fields)
 
 
-# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+# Expected-result SQL (DuckDB, tables as views named after them): what each job returns, stated in a second engine.
 
 _LATEST = _s.LATEST_ARCHIVE_DAY
 _DAY_ROWS = f"SELECT * FROM pin_archive WHERE {_s.on_day(_LATEST)}"

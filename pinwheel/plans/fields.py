@@ -132,7 +132,7 @@ def clean_records(spark: SparkSession, tables: str) -> DataFrame:
     return ops.clean_records(_archive(spark, tables), order_by=("ingest_ts", "seq"))
 
 
-# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+# Expected-result SQL (DuckDB, tables as views named after them): what each job returns, stated in a second engine.
 
 
 NULL_SENTINELS_SQL = _s.nulled_archive()

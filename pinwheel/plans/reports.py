@@ -80,7 +80,7 @@ def follower_count_quantiles(spark: SparkSession, tables: str, accuracy: int = 1
     return q.select("n", *[F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
 
 
-# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+# Expected-result SQL (DuckDB, tables as views named after them): what each job returns, stated in a second engine.
 
 PLACEHOLDER_COUNTS_DAILY_SQL = "\nUNION ALL\n".join(
     f"SELECT year, month, day, '{c}' AS field, count_if({c} = {_s.q(p)}) AS n FROM pin_archive GROUP BY year, month, day"

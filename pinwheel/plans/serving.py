@@ -106,7 +106,7 @@ def merge_batch_sink(read_served, append):
 
 
 
-# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+# Expected-result SQL (DuckDB, tables as views named after them): what each job returns, stated in a second engine.
 
 SERVING_DEDUP_REPAIR_SQL = f"SELECT DISTINCT {_s.CLEAN_COLS} FROM served_pins"
 

@@ -1,6 +1,6 @@
-"""DuckDB expressions shared by the reference SQL of the jobs.
+"""DuckDB expressions shared by the expected-result SQL of the jobs.
 
-The reference SQL states, in a second engine, what each job returns; tests
+The expected-result SQL states, in a second engine, what each job returns; tests
 run it over the same tables and compare. Tables are views named after them.
 """
 

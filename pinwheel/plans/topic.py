@@ -200,7 +200,7 @@ def stream_rules_batch(messages: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views named after them) stating what each job returns.
+# Expected-result SQL (DuckDB, tables as views named after them): what each job returns, stated in a second engine.
 
 _DECODED = _s.DECODED_MESSAGES
 _ID = 'topic, "partition", "offset"'

@@ -1,4 +1,4 @@
-"""Field-level jobs over the archive match their reference SQL."""
+"""Field-level jobs over the archive match their expected-result SQL."""
 
 import os
 
