@@ -3,7 +3,7 @@
 from pinwheel.sources.archive import latest_day, read_archive, rows_of_day, scan_day, write_archive, yesterday_utc
 from pinwheel.sources.objects import latest_objects, object_records, versions_of_day
 from pinwheel.sources.tables import read_table
-from pinwheel.sources.topic import kafka_source, starting_offsets_json, topic_files_source
+from pinwheel.sources.topic import kafka_source, starting_offsets_json, topic_export_source, topic_files_source
 
 __all__ = [
     "kafka_source",
@@ -15,6 +15,7 @@ __all__ = [
     "rows_of_day",
     "scan_day",
     "starting_offsets_json",
+    "topic_export_source",
     "topic_files_source",
     "versions_of_day",
     "write_archive",

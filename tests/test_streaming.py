@@ -155,8 +155,24 @@ def test_serving_append_law(spark, tables):
 
 
 def test_salted_dedup_splits_a_hot_key_before_its_shuffle(spark, tables):
-    from pinwheel.plans.streams import topic_stream
+    from pinwheel.sources.topic import topic_export_source
     from pinwheel.streaming import clean_stream
 
-    plan = clean_stream(parse_messages(topic_stream(spark, tables)))._jdf.queryExecution().logical().toString()
+    plan = clean_stream(parse_messages(topic_export_source(spark, f"{tables}/pin_messages.parquet")))._jdf.queryExecution().logical().toString()
     assert plan.count("Deduplicate") == 2 and "__salt" in plan
+
+
+def test_salted_clean_over_many_batches_keeps_each_key_once(spark, tables, scratch):
+    from pinwheel.plans.topic import stream_rules_batch
+    from pinwheel.streaming import clean_stream
+
+    messages = spark.read.parquet(f"{tables}/pin_messages.parquet")
+    messages.repartition(5).write.parquet(f"{scratch}/topic")
+    stream = clean_stream(parse_messages(topic_files_source(spark, f"{scratch}/topic", max_files_per_trigger=1)), salt_buckets=4)
+    run_available(stream, batch_files_sink(f"{scratch}/out"), f"{scratch}/cp")
+    out = read_batch_files(spark, f"{scratch}/out")
+    assert out.select("batch_id").distinct().count() == 5
+    keys = [tuple(r) for r in out.select(*DEDUP_KEYS).collect()]
+    assert len(keys) == len(set(keys))
+    want = {tuple(r) for r in stream_rules_batch(messages).select(*DEDUP_KEYS).collect()}
+    assert set(keys) == want
