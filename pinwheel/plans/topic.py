@@ -53,6 +53,32 @@ def hot_pins_top20(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "unique_id", "messages")
 
 
+def topic_partition_skew(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic partition: messages, share of the topic, distinct pins, and the busiest pin's share.
+
+    Shows where a hot pin concentrates load before it reaches a keyed
+    shuffle. Pins are counted per (partition, id) first, reduced map-side;
+    the busiest pin per partition is a partial top-1, not a collected group.
+    """
+    msgs = _messages(spark, tables).select(
+        "topic", "partition", read_record(F.col("value").cast("string")).getField("unique_id").alias("unique_id")
+    )
+    per_pin = msgs.groupBy("topic", "partition", "unique_id").agg(F.count(F.lit(1)).alias("n"))
+    per_part = per_pin.groupBy("topic", "partition").agg(
+        F.sum("n").cast("bigint").alias("messages"), F.count("unique_id").alias("pins")
+    )
+    top = first_per_key(per_pin.filter(F.col("unique_id").isNotNull()), ["topic", "partition"], ["n", "unique_id"],
+                        descending=True)
+    total = F.sum("messages").over(Window.partitionBy("topic"))
+    out = per_part.join(top.select("topic", "partition", F.col("unique_id").alias("top_pin"), F.col("n").alias("top_pin_messages")),
+                        ["topic", "partition"], "left")
+    return out.select(
+        "topic", "partition", "messages",
+        (F.col("messages") / total).alias("share_of_topic"),
+        "pins", "top_pin", F.coalesce("top_pin_messages", F.lit(0).cast("bigint")).alias("top_pin_messages"),
+    )
+
+
 def approx_distinct_pins_daily(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day of message time: exact message count and approximate distinct pins."""
     msgs = _messages(spark, tables).select(
@@ -265,3 +291,15 @@ SELECT event_date, storage_id, 'topic_only' AS side FROM (SELECT * FROM t EXCEPT
 UNION ALL
 SELECT event_date, storage_id, 'archive_only' AS side FROM (SELECT * FROM a EXCEPT SELECT * FROM t)
 """
+
+TOPIC_PARTITION_SKEW_SQL = f"""
+WITH m AS (SELECT topic, "partition", {_s.parsed_fields('j')[2]} FROM ({_DECODED})),
+p AS (SELECT topic, "partition", unique_id, count(*) AS n FROM m GROUP BY ALL),
+t AS (SELECT topic, "partition", unique_id AS top_pin, n AS top_pin_messages FROM (
+        SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY n DESC, unique_id DESC) AS rn
+        FROM p WHERE unique_id IS NOT NULL) WHERE rn = 1),
+a AS (SELECT topic, "partition", sum(n)::BIGINT AS messages, count(unique_id) AS pins FROM p GROUP BY ALL)
+SELECT a.topic, a."partition", messages, messages / sum(messages) OVER (PARTITION BY a.topic) AS share_of_topic,
+  pins, top_pin, coalesce(top_pin_messages, 0) AS top_pin_messages
+FROM a LEFT JOIN t ON a.topic = t.topic AND a."partition" = t."partition"
+"""
