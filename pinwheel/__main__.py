@@ -5,8 +5,8 @@
 
 JOB is a job name such as clean_records, daily_clean or stream_clean (see
 `python -m pinwheel --list`). The session comes from the environment
-(spark-submit or a local default); the result is written to OUT, replacing
-what is there.
+(spark-submit or a local default); the result is written to OUT, which must
+not exist unless `--mode overwrite` or `--mode append` is given.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("out", nargs="?", help="folder to write the result to")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
     parser.add_argument("--day", help="day for the daily jobs (default: the latest archived day)")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"pinwheel-{args.job}").getOrCreate()
     kwargs = {"day": args.day} if args.day and "day" in inspect.signature(fn).parameters else {}
-    fn(spark, args.tables, **kwargs).write.mode("overwrite").format(args.format).save(args.out)
+    fn(spark, args.tables, **kwargs).write.mode(args.mode).format(args.format).save(args.out)
     return 0
 
 
