@@ -23,6 +23,7 @@ from pinwheel.operators.records import (
     decode_value,
     encode_json,
     parse_json,
+    partition_key,
     rejected,
     to_messages,
     validate_records,
@@ -44,6 +45,7 @@ __all__ = [
     "null_safe_join_condition",
     "null_sentinels",
     "parse_json",
+    "partition_key",
     "preview",
     "project_clean",
     "rejected",

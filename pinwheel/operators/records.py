@@ -107,3 +107,15 @@ def to_messages(df: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFra
         F.lit(None).cast("binary").alias("key"),
         F.encode(encode_record(fields), "UTF-8").alias("value"),
     )
+
+
+def partition_key(df: DataFrame, ts: str = "ingest_ts", id_col: str = "unique_id") -> DataFrame:
+    """`df` with the archive folder values (year, month, day) and object key of each record.
+
+    The values are the UTC date of `ts`, zero-padded; the key is
+    raw_data/year=YYYY/month=MM/day=DD/<storage id>.json.
+    """
+    from pinwheel.functions.dates import folder_values, object_key
+
+    y, m, d = folder_values(ts)
+    return df.withColumns({"year": y, "month": m, "day": d, "object_key": object_key(ts, id_col)})

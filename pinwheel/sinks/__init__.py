@@ -1,10 +1,11 @@
 """Writers: the serving database, the topic and the raw archive."""
 
-from pinwheel.sinks.archive import compact_day, compact_rows, refile_archive_store, refile_rows
+from pinwheel.sinks.archive import archive_sink, compact_day, compact_rows, refile_archive_store, refile_rows
 from pinwheel.sinks.jdbc import jdbc_batch_sink, jdbc_sink
 from pinwheel.sinks.kafka import kafka_sink, topic_files_sink
 
 __all__ = [
+    "archive_sink",
     "compact_day",
     "compact_rows",
     "jdbc_batch_sink",
