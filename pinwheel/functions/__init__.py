@@ -14,6 +14,7 @@ from pinwheel.functions.records import (
     json_field_int,
     json_field_text,
     read_record,
+    read_record_field,
     record_variant_type,
     top_level_text,
     variant_int,
@@ -43,6 +44,7 @@ __all__ = [
     "parse_count",
     "parse_count_literal",
     "read_record",
+    "read_record_field",
     "record_variant_type",
     "sanitize_id",
     "strip_marker",

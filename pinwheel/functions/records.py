@@ -37,6 +37,16 @@ def read_record(text, schema=RECORD_SCHEMA) -> Column:
     return F.from_json(_col(text), schema)
 
 
+def read_record_field(text, name: str, schema=RECORD_SCHEMA) -> Column:
+    """One field of the record as the stream leg's parse reads it; NULL for a malformed text.
+
+    `from_json` alone keeps fields read before a syntax error, so the text
+    must also pass a full syntax check.
+    """
+    t = _col(text)
+    return F.when(F.json_object_keys(t).isNotNull(), read_record(t, schema).getField(name))
+
+
 def is_json_object(text) -> Column:
     """True when the text is well-formed JSON whose top level is an object."""
     return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))

@@ -91,9 +91,18 @@ def decode_value(df: DataFrame, keep: Sequence[str] = MESSAGE_ID, col: str = "va
 
 
 def parse_json(df: DataFrame, col: str = "value", keep: Sequence[str] = MESSAGE_ID, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
-    """`keep` columns plus the record fields read from the JSON text in `col`."""
-    # One parse per row: the fields leave through a generator (see as_generated).
-    return df.select(*keep, F.inline(F.array(read_record(_text_of(df, col), schema))))
+    """`keep` columns plus the record fields read from the JSON text in `col`.
+
+    A field that is missing or of the wrong type is NULL on its own; a NULL,
+    empty or malformed text, or one that is not a JSON object, gives every
+    field NULL.
+    """
+    # A malformed text gives no fields at all: from_json alone would keep the
+    # fields it read before the break. The fields leave through a generator
+    # (see as_generated), so later filters do not repeat the parse.
+    text = df.select(*keep, _text_of(df, col).alias("__t"))
+    record = F.when(F.json_object_keys("__t").isNotNull(), read_record(F.col("__t"), schema))
+    return text.select(*keep, F.inline(F.array(record)))
 
 
 def encode_json(df: DataFrame, keep: Sequence[str] = ("seq",), fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinwheel import operators as ops
-from pinwheel.functions import read_record, sanitize_id, utc_date
+from pinwheel.functions import read_record_field, sanitize_id, utc_date
 from pinwheel.functions.dates import folder_date
 from pinwheel.operators.dedup import broadcast_if_small, first_per_key
 from pinwheel.plans import sql_parts as _s
@@ -45,7 +45,7 @@ def invalid_message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 def hot_pins_top20(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     """The pin ids with the most messages, ranked."""
-    ids = _messages(spark, tables).select(read_record(F.col("value").cast("string")).getField("unique_id").alias("unique_id"))
+    ids = _messages(spark, tables).select(read_record_field(F.col("value").cast("string"), "unique_id").alias("unique_id"))
     counts = ids.filter(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.col("messages").desc(), F.col("unique_id").asc()).limit(n)
     # The window sees at most n rows.
@@ -61,7 +61,7 @@ def topic_partition_skew(spark: SparkSession, tables: str) -> DataFrame:
     the busiest pin per partition is a partial top-1, not a collected group.
     """
     msgs = _messages(spark, tables).select(
-        "topic", "partition", read_record(F.col("value").cast("string")).getField("unique_id").alias("unique_id")
+        "topic", "partition", read_record_field(F.col("value").cast("string"), "unique_id").alias("unique_id")
     )
     per_pin = msgs.groupBy("topic", "partition", "unique_id").agg(F.count(F.lit(1)).alias("n"))
     per_part = per_pin.groupBy("topic", "partition").agg(
@@ -83,7 +83,7 @@ def approx_distinct_pins_daily(spark: SparkSession, tables: str, rsd: float = 0.
     """Per UTC day of message time: exact message count and approximate distinct pins."""
     msgs = _messages(spark, tables).select(
         utc_date("timestamp").alias("event_date"),
-        read_record(F.col("value").cast("string")).getField("unique_id").alias("unique_id"),
+        read_record_field(F.col("value").cast("string"), "unique_id").alias("unique_id"),
     )
     return msgs.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -88,3 +88,43 @@ def test_check_matches_python_rules(spark, bodies):
                 assert row[f] is not None
             else:
                 assert row[f] == want[f], (body, f, row[f], want[f])
+
+
+def parse_expected(text):
+    try:
+        obj = json.loads(text)
+    except (ValueError, TypeError):
+        obj = None
+    if not isinstance(obj, dict):
+        return {f: None for f in RECORD_FIELDS}
+    out = {}
+    for f in RECORD_FIELDS:
+        v = obj.get(f)
+        if f in INT_FIELDS:
+            ok = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
+            out[f] = v if ok else None
+        elif v is None or isinstance(v, str):
+            out[f] = v
+        elif isinstance(v, bool):
+            out[f] = "true" if v else "false"
+        elif isinstance(v, (int, float)):
+            out[f] = v  # compared as a number: the JSON text's spelling is open
+        else:
+            out[f] = v  # arrays and objects: compared as parsed JSON
+    return out
+
+
+@SETTINGS
+@given(st.lists(payloads.filter(lambda p: '"category": "a", "category"' not in p), min_size=1, max_size=25))
+def test_parse_matches_python_rules(spark, bodies):
+    rows = [(0, i, b.encode()) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "partition int, offset long, value binary").selectExpr("'t' AS topic", "*")
+    got = {r["offset"]: r for r in ops.parse_json(df).collect()}
+    for i, body in enumerate(bodies):
+        want = parse_expected(body)
+        for f in RECORD_FIELDS:
+            g, w = got[i][f], want[f]
+            if isinstance(w, (list, dict)) or (isinstance(w, (int, float)) and not isinstance(w, bool) and f not in INT_FIELDS):
+                assert g is not None and json.loads(g) == w, (body, f, g, w)
+            else:
+                assert g == w, (body, f, g, w)
