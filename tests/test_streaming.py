@@ -80,11 +80,28 @@ def test_rerun_on_the_same_checkpoint_sends_nothing_again(spark, scratch):
     assert read_batch_files(spark, f"{scratch}/out").count() == 3
 
 
+PARSED_KEYS_SQL = f"""
+SELECT DISTINCT {sql_parts.KEYS} FROM (SELECT {', '.join(sql_parts.parsed_fields('j'))} FROM ({sql_parts.DECODED_MESSAGES}))
+"""
+
+
 @pytest.fixture(scope="module")
 def con(tables):
     return duckdb_over(tables)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_clean_keys_on_each_folder(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert_same(streams.stream_clean(spark, path), duckdb_over(path), serving.STREAM_CLEAN_KEYS_SQL, columns=list(DEDUP_KEYS))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_dedup_keys_on_each_folder(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert_same(streams.stream_dedup(spark, path), duckdb_over(path), PARSED_KEYS_SQL, columns=list(DEDUP_KEYS))
+
+
 def test_stream_clean_keys(spark, tables, con):
     assert_same(streams.stream_clean(spark, tables), con, serving.STREAM_CLEAN_KEYS_SQL, columns=list(DEDUP_KEYS))
 
@@ -94,9 +111,7 @@ def test_stream_clean_watermark_keys_are_unique(spark, tables):
     assert out.count() == out.select(*DEDUP_KEYS).distinct().count()
 
 
-PARSED_KEYS_SQL = f"""
-SELECT DISTINCT {sql_parts.KEYS} FROM (SELECT {', '.join(sql_parts.parsed_fields('j'))} FROM ({sql_parts.DECODED_MESSAGES}))
-"""
+
 
 
 def test_stream_dedup_keys(spark, tables, con):
