@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +43,46 @@ def foreach_batch(
     return w.start()
 
 
-def run_available(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-    """Process everything available now, then stop; raises if the query failed."""
-    q = foreach_batch(df, sink, checkpoint, trigger={"availableNow": True})
-    q.awaitTermination()
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextmanager
+def drain_only(spark: SparkSession):
+    """Within the block, queries run no micro-batch without new data.
+
+    For runs that stop once the input is drained and have no event-time
+    watermark: Spark would otherwise end them with one more batch that only
+    expires state, which the next run does anyway. With an event-time
+    watermark that batch also records the advanced watermark a restarted run
+    starts from, so do not use it there. The session setting is restored
+    afterwards.
+    """
+    before = spark.conf.get(_NO_DATA_BATCHES, None)
+    spark.conf.set(_NO_DATA_BATCHES, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_NO_DATA_BATCHES)
+        else:
+            spark.conf.set(_NO_DATA_BATCHES, before)
+
+
+def run_available(
+    df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, skip_idle_batch: bool = False
+) -> StreamingQuery:
+    """Process everything available now, then stop; raises if the query failed.
+
+    `skip_idle_batch` (only for queries without an event-time watermark) runs
+    the query under `drain_only`.
+    """
+    if skip_idle_batch:
+        with drain_only(df.sparkSession):
+            q = foreach_batch(df, sink, checkpoint, trigger={"availableNow": True})
+            q.awaitTermination()
+    else:
+        q = foreach_batch(df, sink, checkpoint, trigger={"availableNow": True})
+        q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"streaming query failed: {q.exception()}")
     return q
