@@ -59,6 +59,20 @@ def serving_backfill(spark: SparkSession, tables: str) -> DataFrame:
     return served.unionByName(missing_keys(clean, served))
 
 
+def append_backfill(spark: SparkSession, tables: str, served: DataFrame, append) -> DataFrame:
+    """Append to the serving table the clean archive rows whose key it lacks; returns them.
+
+    `served` is the serving table as it stands and `append(df)` writes to it
+    (for example `sinks.jdbc_sink` bound to its connection). The rows are
+    written aside first, so the append does not read the table it grows; a
+    second run finds nothing to add.
+    """
+    clean = ops.clean_records(read_table(spark, tables, PIN_ARCHIVE), order_by=("ingest_ts", "seq"))
+    rows = materialize(missing_keys(clean, served.select(*CLEAN_COLUMNS)), spark, "serving-backfill")
+    append(rows)
+    return rows
+
+
 def serving_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The serving table after an idempotent upsert of the stream leg's rows."""
     incoming = stream_rules_batch(read_table(spark, tables, PIN_MESSAGES))
