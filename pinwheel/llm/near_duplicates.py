@@ -12,12 +12,13 @@ sets' intersection holds at least 85 percent of their union.
    filed under one key per chunk and left-out value, and all pairs within the
    distance share a key. Linked pairs exceed the distance with a probability
    of 0.2 percent at the threshold itself, and hardly ever above it.
-3. Under each key the smallest document is compared with the others near it,
-   then the smallest of those left, and so on: a row yields one pair, not one
-   for each partner.
+3. Under each key the document closest to what most signatures have, such as the
+   original of many edited copies, is compared with the others near it, then
+   likewise among those left: a row yields one pair, not one for each partner.
 4. Pairs are confirmed on full shingle sets, unless links found before already
-   join them. Documents that failed a comparison are then compared with every
-   other near one of their keys, so that no link is lost by step 3.
+   join them. Documents that are still apart from one they were compared with
+   are then compared with every other near one of their keys, so that no link
+   is lost by step 3.
 5. Links are closed into components.
 """
 
@@ -85,18 +86,27 @@ def _pairs(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x) if x else np.empty(0, np.int64), pa.int64()) for x in (a, b)], names=["a", "b"])
 
 
+def _most_usual(signatures: np.ndarray) -> int:
+    """The row with most values that are the most frequent of their column."""
+    if len(signatures) < 3:
+        return 0
+    usual = [np.bincount(column, minlength=256).argmax() for column in signatures.T]
+    return int((signatures == usual).sum(axis=1).argmax())
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each key's smallest document and those near it, then the same among the rest."""
+    """Pairs (centre, other) of each key's most usual document and those near it, then the same among the rest."""
     for table, bounds in key_runs(batches):
         ids, signatures, a, b = table.column("id").to_numpy(), fixed_rows(table.column("signature"), np.uint8, SIZE), [], []
         for first, end in bounds.tolist():
             left = np.arange(first, end)
             while len(left) > 1:
-                near = (signatures[left[1:]] != signatures[left[0]]).sum(axis=1) <= MAX_ERRORS
-                found = ids[left[1:][near]]
-                a.append(np.full(len(found), ids[left[0]]))
+                centre = left[_most_usual(signatures[left])]
+                near = (signatures[left] != signatures[centre]).sum(axis=1) <= MAX_ERRORS
+                found = ids[left[near & (left != centre)]]
+                a.append(np.full(len(found), ids[centre]))
                 b.append(found)
-                left = left[1:][~near]
+                left = left[~near]
         yield _pairs(a, b)
 
 
@@ -143,6 +153,10 @@ def confirm(pairs: DataFrame, docs: DataFrame, spark: SparkSession) -> DataFrame
     return materialize(both.mapInArrow(_compare, "a long, b long, similar boolean"), spark, "compared")
 
 
+def _in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs that known links don't join yet."""
     a, b = components.toDF("a", "of_a"), components.toDF("b", "of_b")
@@ -165,17 +179,20 @@ def near_duplicate_groups(docs: DataFrame, spark: SparkSession) -> DataFrame:
     sets = materialize(sets, spark, "sets")
     one = sets.select("id", "signature")
     filed = one.mapInArrow(_keys, "key long, id long, signature binary")
-    near = filed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_stars, "a long, b long").where("a != b").distinct()
-    near = materialize(near, spark, "near")
+    stars = filed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_stars, "a long, b long")
+    stars = materialize(stars.groupBy("a", "b").agg(F.count("*").alias("n")), spark, "stars")
 
-    compared = confirm(near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), docs, spark)
+    # First each document with the centre it meets most often, then what these links leave apart.
+    closest = stars.groupBy("b").agg(F.max(F.struct("n", "a")).alias("centre")).select(F.col("centre.a").alias("a"), "b")
+    compared = confirm(_in_order(closest), docs, spark)
     components = connected_components(compared.where("similar").select("a", "b"), spark)
-    rest = confirm(_apart(near.join(compared, ["a", "b"], "left_anti"), components), docs, spark)
+    rest = confirm(_apart(_in_order(stars).join(compared, ["a", "b"], "left_anti"), components), docs, spark)
     compared = compared.union(rest)
     if not rest.where("similar").isEmpty():
         components = connected_components(compared.where("similar").select("a", "b"), spark)
 
-    retry = compared.where("not similar").select(F.col("b").alias("id")).distinct().withColumn("retry", F.lit(True))
+    failed = _apart(compared.where("not similar"), components)
+    retry = failed.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("retry", F.lit(True))
     again = one.join(retry, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
     again = again.select("id", "signature", F.coalesce("retry", F.lit(False)).alias("retry"), F.coalesce("component", "id").alias("component"))
     filed = again.mapInArrow(_keys, "key long, id long, signature binary, retry boolean, component long")
