@@ -18,7 +18,8 @@ sets' intersection holds at least 85 percent of their union.
 4. Pairs are confirmed on full shingle sets, unless links found before already
    join them. Documents that are still apart from one they were compared with
    are then compared with every other near one of their keys, so that no link
-   is lost by step 3.
+   is lost by step 3. Few of these pairs are similar, so a longer sketch sorts
+   out those that are far from it first.
 5. Links are closed into components.
 """
 
@@ -43,10 +44,11 @@ MIN_PERCENT = 85
 SIZE = 32
 CHUNKS = 6
 MAX_ERRORS = 2 * CHUNKS - 1
+SKETCH = 512
 
 _MULTIPLIERS = mix(np.arange(1, SIZE + 1, dtype=np.uint64)) | np.uint64(1)
-_PROFILE = "doc_id long, n_shingles long, content binary, signature binary"
-_PROFILE_ARROW = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.binary()), ("signature", pa.binary())])
+_PROFILE = "doc_id long, n_shingles long, content binary, signature binary, sketch binary"
+_PROFILE_ARROW = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.binary()), ("signature", pa.binary()), ("sketch", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -64,9 +66,28 @@ def _signature(shingles: np.ndarray) -> bytes:
     return (mix(least) & np.uint64(255)).astype(np.uint8).tobytes()
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """The least of the sorted shingles in each of SKETCH classes, as a value of 1 to 255; 0 for an empty class."""
+    sketch = np.zeros(SKETCH, dtype=np.uint8)
+    classes, least = np.unique(shingles % np.uint64(SKETCH), return_index=True)
+    sketch[classes.astype(np.int64)] = mix(shingles[least]) % np.uint64(255) + np.uint64(1)
+    return sketch.tobytes()
+
+
+def _may_be_similar(sketches: np.ndarray, sizes: np.ndarray, one: int) -> np.ndarray:
+    """Rows that differ from row `one` by at most five standard deviations more than a pair at the threshold.
+
+    The classes in use are a sample of all shingles of the two, without replacement.
+    """
+    used = ((sketches > 0) | (sketches[one] > 0)).sum(axis=1)
+    least = MIN_PERCENT / 100
+    sampled = np.minimum(1, used * (1 + least) / (sizes + sizes[one]))
+    return (sketches != sketches[one]).sum(axis=1) <= (1 - least) * used + 5 * np.sqrt(least * (1 - least) * used * (1 - sampled)) + 1
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        rows = [(len(s), hashlib.blake2b(s, digest_size=16).digest(), _signature(s)) for s in shingle_sets(batch.column("text"))]
+        rows = [(len(s), hashlib.blake2b(s, digest_size=16).digest(), _signature(s), _sketch(s)) for s in shingle_sets(batch.column("text"))]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t.type) for c, t in zip(zip(*rows), list(_PROFILE_ARROW)[1:]))], schema=_PROFILE_ARROW)
 
 
@@ -114,14 +135,19 @@ def _retries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of a document to retry and each near one of its key that isn't in its component."""
     for table, bounds in key_runs(batches):
         ids, signatures = table.column("id").to_numpy(), fixed_rows(table.column("signature"), np.uint8, SIZE)
+        sketches = fixed_rows(table.column("sketch"), np.uint8, SKETCH)
         retry, component = table.column("retry").to_numpy(), table.column("component").to_numpy()
+        sizes = table.column("n").to_numpy()
         for first, end in bounds.tolist():
-            a, b = [], []
-            for i in first + np.flatnonzero(retry[first:end]):
-                near = (component[first:end] != component[i]) & ((signatures[first:end] != signatures[i]).sum(axis=1) <= MAX_ERRORS)
-                found = ids[first:end][near]
-                a.append(np.minimum(found, ids[i]))
-                b.append(np.maximum(found, ids[i]))
+            a, b, own = [], [], slice(first, end)
+            for i in np.flatnonzero(retry[own]):
+                near = (component[own] != component[own][i]) & ((signatures[own] != signatures[own][i]).sum(axis=1) <= MAX_ERRORS)
+                near[:i] &= ~retry[own][:i]  # met before from the other side
+                if near.any():
+                    near &= _may_be_similar(sketches[own], sizes[own], i)
+                found = ids[own][near]
+                a.append(np.minimum(found, ids[first + i]))
+                b.append(np.maximum(found, ids[first + i]))
             if a:
                 yield _pairs(a, b)
 
@@ -146,7 +172,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, spark: SparkSession) -> DataFrame
     pairs = materialize(pairs, spark, "pairs")
     if pairs.isEmpty():
         return pairs.withColumn("similar", F.lit(False))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary")
     sets = materialize(sets, spark, "shingles")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
@@ -175,7 +201,7 @@ def near_duplicate_groups(docs: DataFrame, spark: SparkSession) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     profiles = materialize(docs.mapInArrow(_profiles, _PROFILE), spark, "profiles")
-    sets = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
+    sets = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n"))
     sets = materialize(sets, spark, "sets")
     one = sets.select("id", "signature")
     filed = one.mapInArrow(_keys, "key long, id long, signature binary")
@@ -197,6 +223,7 @@ def near_duplicate_groups(docs: DataFrame, spark: SparkSession) -> DataFrame:
     again = again.select("id", "signature", F.coalesce("retry", F.lit(False)).alias("retry"), F.coalesce("component", "id").alias("component"))
     filed = again.mapInArrow(_keys, "key long, id long, signature binary, retry boolean, component long")
     filed = filed.join(filed.where("retry").select("key").distinct(), "key", "left_semi")
+    filed = filed.join(sets.select("id", "n", "sketch"), "id")
     near = filed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_retries, "a long, b long").distinct()
     more = confirm(near.join(compared, ["a", "b"], "left_anti"), docs, spark).where("similar")
     if not more.isEmpty():
