@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 SUFFIX_ZEROS = (("k", "000"), ("M", "000000"), ("B", "000000000"))
 SUFFIX_FACTOR = {"k": 1_000, "M": 1_000_000, "B": 1_000_000_000}
 
-_SCALED = r"^([0-9]+(\.[0-9]+)?)([kMB]?)$"
-_LITERAL = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+_SCALED = r"^([0-9]+(\.[0-9]+)?)([kMB]?)\z"
+_LITERAL = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
 
 def _col(c) -> Column:

@@ -44,18 +44,24 @@ def read_record_field(text, name: str, schema=RECORD_SCHEMA) -> Column:
     must also pass a full syntax check.
     """
     t = _col(text)
-    return F.when(F.json_object_keys(t).isNotNull(), read_record(t, schema).getField(name))
+    return F.when(is_json_object(t), read_record(t, schema).getField(name))
+
+
+def is_one_value(text) -> Column:
+    """True when nothing follows the first JSON value of a text; the readers themselves stop after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(text), F.lit(",0]"))) == 2, F.lit(False))
 
 
 def is_json_object(text) -> Column:
     """True when the text is well-formed JSON whose top level is an object."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    t = _col(text)
+    return F.coalesce(F.json_object_keys(t).isNotNull(), F.lit(False)) & is_one_value(t)
 
 
 def is_json(text) -> Column:
     """True when the text is well-formed JSON of any kind."""
     t = _col(text)
-    return F.coalesce(F.json_object_keys(t).isNotNull() | F.try_parse_json(t).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(t).isNotNull() | F.try_parse_json(t).isNotNull(), F.lit(False)) & is_one_value(t)
 
 
 def has_repeated_key(text) -> Column:

@@ -11,7 +11,6 @@ from pinwheel.operators.cleaning import (
 )
 from pinwheel.operators.dedup import (
     any_per_key,
-    broadcast_if_small,
     dedup_rows,
     distinct_rows,
     first_per_key,
@@ -32,7 +31,6 @@ from pinwheel.operators.records import (
 __all__ = [
     "accepted",
     "any_per_key",
-    "broadcast_if_small",
     "clean_records",
     "decode_value",
     "dedup_rows",

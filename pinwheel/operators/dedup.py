@@ -69,13 +69,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] =
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column (NULL equal to NULL) become one."""
     return df.distinct()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
-
-    The check reads at most `max_rows + 1` rows. Use it for sides bounded by
-    something other than the data volume (one row per topic partition, per
-    day); above the bound the join stays a shuffle join.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

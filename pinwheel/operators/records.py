@@ -14,6 +14,8 @@ from pinwheel.functions.records import (
     checked_text,
     decode_text,
     encode_record,
+    is_json_object,
+    is_one_value,
     read_record,
     record_variant_type,
 )
@@ -47,7 +49,7 @@ def validate_records(
     """
     keep = list(keep)
     text = df.select(*keep, _text_of(df, col).alias("__t"))
-    parsed = text.select(*keep, F.try_parse_json("__t").alias("__v"), F.json_object_keys("__t").alias("__k"))
+    parsed = text.select(*keep, F.try_parse_json("__t").alias("__v"), F.when(is_one_value("__t"), F.json_object_keys("__t")).alias("__k"))
     whole = (
         F.col("__k").isNotNull() & (F.size("__k") == F.size(F.array_distinct("__k"))) & F.col("__v").isNotNull()
     )
@@ -101,7 +103,7 @@ def parse_json(df: DataFrame, col: str = "value", keep: Sequence[str] = MESSAGE_
     # fields it read before the break. The fields leave through a generator
     # (see as_generated), so later filters do not repeat the parse.
     text = df.select(*keep, _text_of(df, col).alias("__t"))
-    record = F.when(F.json_object_keys("__t").isNotNull(), read_record(F.col("__t"), schema))
+    record = F.when(is_json_object("__t"), read_record(F.col("__t"), schema))
     return text.select(*keep, F.inline(F.array(record)))
 
 

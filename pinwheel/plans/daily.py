@@ -172,12 +172,12 @@ def write_migrated_objects(spark: SparkSession, tables: str, root: str, files_pe
 def archive_compact_day(spark: SparkSession, tables: str, day=None) -> DataFrame:
     """One day's rows with retried-write repeats removed (what compaction writes back)."""
     archive = _archive(spark, tables)
-    return compact_rows(rows_of_day(archive, _run_day(archive, day)))
+    return compact_rows(rows_of_day(archive, _run_day(archive, day)).select(*ARCHIVE_COLUMNS))
 
 
 def refile_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Every archive row under the folder of its arrival date."""
-    return refile_rows(_archive(spark, tables))
+    return refile_rows(_archive(spark, tables)).select(*ARCHIVE_COLUMNS)
 
 
 def misfiled_rows(spark: SparkSession, tables: str) -> DataFrame:

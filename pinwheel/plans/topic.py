@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pinwheel import operators as ops
 from pinwheel.functions import read_record_field, sanitize_id, utc_date
 from pinwheel.functions.dates import folder_date
-from pinwheel.operators.dedup import broadcast_if_small, first_per_key
+from pinwheel.operators.dedup import first_per_key
 from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import MESSAGE_ID
 from pinwheel.sources.tables import PIN_ARCHIVE, PIN_MESSAGES, TOPIC_COMMITS, read_table
@@ -166,18 +166,17 @@ def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after the resume offset of their partition; all of a partition with no position.
 
     `positions` has one row per topic partition, a count bounded by the
-    topic's configuration rather than its volume; it is broadcast after a row
-    check, so a partition holding much of the topic is not sent to one task
-    (the join also works against a stream).
+    topic's configuration rather than its volume, so Spark broadcasts it by
+    its measured size. The join also works against a stream.
     """
-    j = messages.join(broadcast_if_small(positions), ["topic", "partition"], "left")
+    j = messages.join(positions, ["topic", "partition"], "left")
     keep = F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
     return j.filter(keep).select(*messages.columns)
 
 
 def before_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages below the resume offset of their partition (what a group had already read)."""
-    j = messages.join(broadcast_if_small(positions), ["topic", "partition"], "inner")
+    j = messages.join(positions, ["topic", "partition"], "inner")
     return j.filter(F.col("offset") < F.col("resume_offset")).select(*messages.columns)
 
 

@@ -13,9 +13,19 @@ def kafka_sink_options(servers: str, topic: str) -> dict:
     return {"kafka.bootstrap.servers": servers, "topic": topic}
 
 
-def kafka_sink(df: DataFrame, servers: str, topic: str, fields=RECORD_FIELDS) -> None:
-    """Publish one keyless UTF-8 JSON message per row (needs the spark-sql-kafka connector)."""
-    to_messages(df, fields).write.format("kafka").options(**kafka_sink_options(servers, topic)).save()
+def kafka_sink(df: DataFrame, servers: str, topic: str, fields=RECORD_FIELDS, checkpoint: str | None = None):
+    """Publish one keyless UTF-8 JSON message per row (needs the spark-sql-kafka connector).
+
+    A batch DataFrame is published at once. A streaming one needs `checkpoint`
+    and returns its StreamingQuery.
+    """
+    messages, options = to_messages(df, fields), kafka_sink_options(servers, topic)
+    if not df.isStreaming:
+        messages.write.format("kafka").options(**options).save()
+        return None
+    if not checkpoint:
+        raise ValueError("a checkpoint location is required to publish a stream")
+    return messages.writeStream.format("kafka").options(**options).option("checkpointLocation", checkpoint).start()
 
 
 def topic_files_sink(df: DataFrame, path: str, topic: str, fields=RECORD_FIELDS) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pinwheel.schema import DEDUP_KEYS
 
 _SALT = "__salt"
-_BATCH_TIME = "__batch_time"
 
 
 def _dedup(df: DataFrame, keys: list, watermark: str | None) -> DataFrame:
@@ -36,11 +35,10 @@ def stream_dedup(
     stage deduplicates on (key, salt), the salt a hash of `salt_by` (the
     message position, so a re-run batch salts alike), which spreads one key's
     rows over that many tasks; the second stage deduplicates on the key, for
-    the life of the query, and receives at most `salt_buckets` rows per key
-    from each micro-batch. Without an event-time watermark the first stage
-    only thins each micro-batch: its entries carry the batch time and expire
-    with the next batch, so its state stays the size of a batch. With a
-    watermark both stages keep keys for the watermark's delay.
+    the life of the query, and receives at most `salt_buckets` rows per key.
+    Both stages keep their keys for the life of the query, or for the
+    watermark's delay. No clock but the rows' own event time plays a part, so
+    a restart on a machine whose clock is behind loses nothing.
     """
     keys = list(keys)
     if watermark:
@@ -48,9 +46,4 @@ def stream_dedup(
     if not salt_buckets:
         return _dedup(df, keys, watermark)
     salted = df.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets)))
-    if watermark:
-        first = salted.dropDuplicatesWithinWatermark(keys + [_SALT])
-        return first.dropDuplicatesWithinWatermark(keys).drop(_SALT)
-    per_batch = salted.withColumn(_BATCH_TIME, F.current_timestamp()).withWatermark(_BATCH_TIME, "0 seconds")
-    first = per_batch.dropDuplicatesWithinWatermark(keys + [_SALT])
-    return first.dropDuplicates(keys).drop(_SALT, _BATCH_TIME)
+    return _dedup(_dedup(salted, keys + [_SALT], watermark), keys, watermark).drop(_SALT)

@@ -5,6 +5,7 @@ import json
 import pinwheel.sinks.jdbc as jdbc
 from pinwheel.operators.records import to_messages
 from pinwheel.schema import RECORD_FIELDS
+from pinwheel.streaming.delivery import foreach_batch
 
 
 def test_jdbc_batch_sink_skips_logged_batches(spark, monkeypatch):
@@ -13,19 +14,39 @@ def test_jdbc_batch_sink_skips_logged_batches(spark, monkeypatch):
     def fake_sink(df, url, table, properties, **_):
         rows = df.collect()
         if table.endswith("_batches"):
-            log.update(r["batch_id"] for r in rows)
+            log.update((r["query_id"], r["batch_id"]) for r in rows)
         else:
             written.append(len(rows))
 
     monkeypatch.setattr(jdbc, "jdbc_sink", fake_sink)
-    monkeypatch.setattr(jdbc, "_delivered", lambda spark_, url, t, p, batch_id: batch_id in log)
+    monkeypatch.setattr(jdbc, "_delivered", lambda spark_, url, t, p, query_id, batch_id: (query_id, batch_id) in log)
     # Made-up connection details; no database is contacted.
     sink = jdbc.jdbc_batch_sink("jdbc:made-up://db", "experimental_data", {"user": "made-up"})
     batch = spark.range(5).selectExpr("CAST(id AS STRING) AS unique_id")
     sink(batch, 0)
     sink(batch, 1)
     sink(batch, 1)  # a re-run of batch 1 after a failure
-    assert written == [5, 5] and log == {0, 1}
+    assert written == [5, 5] and log == {("", 0), ("", 1)}
+
+
+def test_jdbc_batch_sink_writes_the_first_batch_of_each_checkpoint(spark, monkeypatch, scratch):
+    written, log = [], set()
+
+    def fake_sink(df, url, table, properties, **_):
+        rows = df.collect()
+        if table.endswith("_batches"):
+            log.update((r["query_id"], r["batch_id"]) for r in rows)
+        else:
+            written.append(len(rows))
+
+    monkeypatch.setattr(jdbc, "jdbc_sink", fake_sink)
+    monkeypatch.setattr(jdbc, "_delivered", lambda spark_, url, t, p, query_id, batch_id: (query_id, batch_id) in log)
+    spark.range(5).write.parquet(f"{scratch}/in")
+    for checkpoint in ("one", "two"):
+        stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
+        sink = jdbc.jdbc_batch_sink("jdbc:made-up://db", "t")  # made up; no database is contacted
+        foreach_batch(stream, sink, f"{scratch}/{checkpoint}", {"availableNow": True}).awaitTermination()
+    assert written == [5, 5] and len(log) == 2 and "" not in {query for query, _ in log}
 
 
 def test_jdbc_sink_passes_parallelism_options(spark, monkeypatch):
@@ -83,4 +104,4 @@ def test_starting_offsets_from_commits(spark):
     ).selectExpr("group_id", "topic", "partition", "committed_offset", "CAST(committed_at AS TIMESTAMP) AS committed_at",
                  "CAST(NULL AS STRING) AS metadata")
     positions = resume_positions(commits, "g")
-    assert json.loads(starting_offsets_json(positions, "pins")) == {"pins": {"0": 9, "1": 7}}
+    assert json.loads(starting_offsets_json(positions, "pins", 3)) == {"pins": {"0": 9, "1": 7, "2": -2}}
