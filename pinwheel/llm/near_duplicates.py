@@ -100,7 +100,17 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key = np.full(len(signatures), left_out + 1, dtype=np.uint64)
                 for i in chunk[chunk != left_out]:
                     key = mix(key * np.uint64(257) + signatures[:, i])
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *batch.columns], names=["key", *batch.schema.names])
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(np.full(len(key), left_out, np.int32)), *batch.columns], names=["key", "left_out", *batch.schema.names])
+
+
+def _first_shared(differs: np.ndarray) -> np.ndarray:
+    """For rows of differing values, what the first key leaves out that the two signatures share; -1 without one."""
+    starts = np.array([chunk[0] for chunk in np.array_split(np.arange(SIZE), CHUNKS)])
+    errors = np.add.reduceat(differs.astype(np.int64), starts, axis=1)
+    chunk, row = (errors <= 1).argmax(axis=1), np.arange(len(differs))
+    inside = np.searchsorted(starts, np.arange(SIZE), side="right") - 1 == chunk[:, None]
+    left_out = np.where(errors[row, chunk] == 0, starts[chunk], (differs & inside).argmax(axis=1))
+    return np.where(errors[row, chunk] <= 1, left_out, -1)
 
 
 def _pairs(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
@@ -137,12 +147,13 @@ def _retries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, signatures = table.column("id").to_numpy(), fixed_rows(table.column("signature"), np.uint8, SIZE)
         sketches = fixed_rows(table.column("sketch"), np.uint8, SKETCH)
         retry, component = table.column("retry").to_numpy(), table.column("component").to_numpy()
-        sizes = table.column("n").to_numpy()
+        sizes, left_out = table.column("n").to_numpy(), table.column("left_out").to_numpy()
         for first, end in bounds.tolist():
             a, b, own = [], [], slice(first, end)
             for i in np.flatnonzero(retry[own]):
                 near = (component[own] != component[own][i]) & ((signatures[own] != signatures[own][i]).sum(axis=1) <= MAX_ERRORS)
                 near[:i] &= ~retry[own][:i]  # met before from the other side
+                near[near] = _first_shared(signatures[own][near] != signatures[own][i]) == left_out[first]  # met under one key only
                 if near.any():
                     near &= _may_be_similar(sketches[own], sizes[own], i)
                 found = ids[own][near]
@@ -204,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, spark: SparkSession) -> DataFrame:
     sets = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n"))
     sets = materialize(sets, spark, "sets")
     one = sets.select("id", "signature")
-    filed = one.mapInArrow(_keys, "key long, id long, signature binary")
+    filed = one.mapInArrow(_keys, "key long, left_out int, id long, signature binary")
     stars = filed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_stars, "a long, b long")
     stars = materialize(stars.groupBy("a", "b").agg(F.count("*").alias("n")), spark, "stars")
 
@@ -221,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, spark: SparkSession) -> DataFrame:
     retry = failed.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("retry", F.lit(True))
     again = one.join(retry, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
     again = again.select("id", "signature", F.coalesce("retry", F.lit(False)).alias("retry"), F.coalesce("component", "id").alias("component"))
-    filed = again.mapInArrow(_keys, "key long, id long, signature binary, retry boolean, component long")
+    filed = again.mapInArrow(_keys, "key long, left_out int, id long, signature binary, retry boolean, component long")
     filed = filed.join(filed.where("retry").select("key").distinct(), "key", "left_semi")
     filed = filed.join(sets.select("id", "n", "sketch"), "id")
     near = filed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_retries, "a long, b long").distinct()
