@@ -113,6 +113,30 @@ def test_repeated_lines(spark):
     assert result(kept)[7].n_lines == 2 and result(kept)[7].n_removed == 1
 
 
+def test_similar_lines_against_all_pairs(spark):
+    """Invented lines, each edited many times over: no pair within the distance may be missed."""
+    rng = random.Random(4)
+    texts = []
+    for base in (prose(rng, 150).split() for _ in range(4)):
+        for _ in range(60):
+            edited = list(base)
+            for _ in range(rng.randrange(6)):
+                edited[rng.randrange(len(edited))] = rng.choice(base)
+            texts.append(" ".join(edited))
+        texts += [" ".join(rng.sample(base, len(base))) for _ in range(3)]  # equal hashes, other wording
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hashed = lines._with_simhash(lines._lines(docs)).join(docs, "doc_id").select("doc_id", "simhash", F.lower("text").alias("x"))
+    pairs = hashed.crossJoin(hashed.toDF("other", "other_simhash", "y")).where(f"doc_id < other and {lines._NEAR}")
+    edits = F.levenshtein("x", "y") <= F.expr("int(0.15 * greatest(length(x), length(y)))")
+    group = list(range(len(texts)))
+    links = [(r.doc_id, r.other) for r in pairs.where(edits).collect()]
+    for _ in texts:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    kept = {i for i, r in result(lines.drop_repeated_lines(docs, spark)).items() if r.text}
+    assert len(links) > 200 and kept == {i for i, g in enumerate(group) if i == g}
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((12, 16))
