@@ -32,16 +32,14 @@ def placeholder_counts_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 def duplicate_rate_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Per folder day: raw rows, distinct rows and distinct dedup keys after placeholders."""
-    archive = _archive(spark, tables)
-    # Count copies per distinct row, then per day: one shuffle gives raw and distinct counts.
-    rows = archive.groupBy(*ARCHIVE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    per_day = rows.groupBy(*DAY).agg(
-        F.sum("copies").cast("bigint").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
-    keys = ops.null_sentinels(archive.select(*DAY, *DEDUP_KEYS)).distinct()
-    keys_per_day = keys.groupBy(*DAY).agg(F.count(F.lit(1)).alias("distinct_keys"))
-    return per_day.join(keys_per_day, list(DAY), "left").select(
-        *DAY, "raw_rows", "distinct_rows", F.coalesce("distinct_keys", F.lit(0).cast("bigint")).alias("distinct_keys")
+    # Copies per distinct row, then rows per dedup key, then both per day: one scan and no join.
+    rows = _archive(spark, tables).groupBy(*ARCHIVE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = ops.null_sentinels(rows.select(*DAY, *DEDUP_KEYS, "copies"))
+    keys = keyed.groupBy(*DAY, *DEDUP_KEYS).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
+    return keys.groupBy(*DAY).agg(
+        F.sum("copies").cast("bigint").alias("raw_rows"),
+        F.sum("rows").cast("bigint").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
     )
 
 

@@ -64,18 +64,16 @@ def topic_partition_skew(spark: SparkSession, tables: str) -> DataFrame:
         "topic", "partition", read_record_field(F.col("value").cast("string"), "unique_id").alias("unique_id")
     )
     per_pin = msgs.groupBy("topic", "partition", "unique_id").agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.max(F.when(F.col("unique_id").isNotNull(), F.struct("n", "unique_id")))
     per_part = per_pin.groupBy("topic", "partition").agg(
-        F.sum("n").cast("bigint").alias("messages"), F.count("unique_id").alias("pins")
+        F.sum("n").cast("bigint").alias("messages"), F.count("unique_id").alias("pins"), busiest.alias("top")
     )
-    top = first_per_key(per_pin.filter(F.col("unique_id").isNotNull()), ["topic", "partition"], ["n", "unique_id"],
-                        descending=True)
     total = F.sum("messages").over(Window.partitionBy("topic"))
-    out = per_part.join(top.select("topic", "partition", F.col("unique_id").alias("top_pin"), F.col("n").alias("top_pin_messages")),
-                        ["topic", "partition"], "left")
-    return out.select(
+    return per_part.select(
         "topic", "partition", "messages",
         (F.col("messages") / total).alias("share_of_topic"),
-        "pins", "top_pin", F.coalesce("top_pin_messages", F.lit(0).cast("bigint")).alias("top_pin_messages"),
+        "pins", F.col("top.unique_id").alias("top_pin"),
+        F.coalesce("top.n", F.lit(0).cast("bigint")).alias("top_pin_messages"),
     )
 
 
