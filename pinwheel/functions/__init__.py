@@ -5,7 +5,6 @@ from pinwheel.functions.dates import folder_date, folder_values, key_segment, ob
 from pinwheel.functions.records import (
     as_generated,
     checked_int,
-    checked_text,
     decode_text,
     encode_record,
     has_repeated_key,
@@ -15,17 +14,16 @@ from pinwheel.functions.records import (
     json_field_text,
     read_record,
     read_record_field,
-    record_variant_type,
+    read_fields,
     top_level_text,
-    variant_int,
-    variant_text,
+    scalar_int,
+    scalar_text,
 )
 from pinwheel.functions.text import flag_to_bool, null_if_equal, sanitize_id, strip_marker, strip_prefix
 
 __all__ = [
     "as_generated",
     "checked_int",
-    "checked_text",
     "count_value",
     "decode_text",
     "encode_record",
@@ -45,13 +43,13 @@ __all__ = [
     "parse_count_literal",
     "read_record",
     "read_record_field",
-    "record_variant_type",
+    "read_fields",
     "sanitize_id",
     "strip_marker",
     "strip_prefix",
     "top_level_text",
     "utc_date",
     "utc_hour",
-    "variant_int",
-    "variant_text",
+    "scalar_int",
+    "scalar_text",
 ]

@@ -48,8 +48,14 @@ def read_record_field(text, name: str, schema=RECORD_SCHEMA) -> Column:
 
 
 def is_one_value(text) -> Column:
-    """True when nothing follows the first JSON value of a text; the readers themselves stop after it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(text), F.lit(",0]"))) == 2, F.lit(False))
+    """True when a text is one well-formed JSON value and nothing else; the readers themselves stop after the first.
+
+    The text is read as an array's first element. The second must be the
+    text's own hash, which no text can bring along.
+    """
+    t = _col(text)
+    mark = F.xxhash64(t).cast("string")
+    return F.coalesce(F.get_json_object(F.concat(F.lit("["), t, F.lit(","), mark, F.lit("]")), "$[1]") == mark, F.lit(False))
 
 
 def is_json_object(text) -> Column:
@@ -75,39 +81,48 @@ def top_level_text(text, name: str) -> Column:
     return F.get_json_object(_col(text), f"$.{name}")
 
 
-def variant_text(fv: Column, kind: Column) -> Column:
-    """A VARIANT scalar as text (a string as is, a number or boolean as its JSON text); NULL otherwise.
+def scalar_text(text: Column, kind: Column) -> Column:
+    """A JSON scalar as text (a string as is, a number or boolean as its JSON text); NULL for arrays and objects.
 
-    `kind` is `schema_of_variant(fv)`.
+    `text` is the field read as a string and `kind` the `schema_of_variant` of the field read as a VARIANT,
+    which alone would lose the fraction of 25.0.
     """
-    return F.when(kind.rlike(_SCALAR), F.try_variant_get(fv, "$", "string"))
+    return F.when(kind.rlike(_SCALAR), text)
+
+
+def scalar_int(text: Column, kind: Column) -> Column:
+    """A field as BIGINT only when it holds a JSON integer that fits (so neither "7" nor 7.0)."""
+    return F.when(kind.rlike(_INTEGRAL) & text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
 
 
-def variant_int(fv: Column, kind: Column) -> Column:
-    """A VARIANT as BIGINT only when it holds a JSON integer that fits."""
-    return F.when(kind.rlike(_INTEGRAL), F.try_variant_get(fv, "$", "bigint"))
+def _field_alone(text, name: str) -> tuple[Column, Column]:
+    t = _col(text)
+    kind = F.schema_of_variant(F.from_json(t, f"struct<{name}:variant>").getField(name))
+    return F.from_json(t, f"struct<{name}:string>").getField(name), kind
 
 
 def json_field_text(text, name: str) -> Column:
-    """One top-level field of a JSON object as text, as `variant_text` reads it.
+    """One top-level field of a JSON object as text, as `scalar_text` reads it.
 
     NULL when the text is not an object, or the field is missing, null, an
     array or an object. For several fields of one text, parse once instead
     (see `sources.objects.object_records`).
     """
-    fv = F.try_variant_get(F.try_parse_json(_col(text)), f"$.{name}", "variant")
-    return variant_text(fv, F.schema_of_variant(fv))
+    return F.when(is_json_object(text), scalar_text(*_field_alone(text, name)))
 
 
 def json_field_int(text, name: str) -> Column:
     """One top-level field of a JSON object as BIGINT, only when it is a JSON integer."""
-    fv = F.try_variant_get(F.try_parse_json(_col(text)), f"$.{name}", "variant")
-    return variant_int(fv, F.schema_of_variant(fv))
+    return F.when(is_json_object(text), scalar_int(*_field_alone(text, name)))
+
 
+def read_fields(text, fields=RECORD_FIELDS, kind: str = "variant") -> Column:
+    """Struct of the named top-level fields, all read as `kind`.
 
-def record_variant_type(fields=RECORD_FIELDS) -> str:
-    """A struct type with every record field as VARIANT, for one-pass field extraction."""
-    return "struct<" + ",".join(f"{f}:variant" for f in fields) + ">"
+    Fields that aren't named play no part. A field that can't be read, such as
+    an object that repeats a key, is NULL on its own.
+    """
+    return F.from_json(_col(text), "struct<" + ",".join(f"{f}:{kind}" for f in fields) + ">")
 
 
 def checked_int(fv: Column, kind: Column) -> Column:
@@ -123,11 +138,6 @@ def checked_int(fv: Column, kind: Column) -> Column:
     )
 
 
-def checked_text(fv: Column, kind: Column) -> Column:
-    """A text field as the record model coerces it: a string as is, a number or boolean as its JSON text."""
-    return F.when(kind.rlike(_SCALAR), F.try_variant_get(fv, "$", "string"))
-
-
 def as_generated(*cols) -> Column:
     """The given columns emitted by a one-row generator (`inline` of a one-element array).
 

@@ -11,13 +11,13 @@ from pyspark.sql import types as T
 from pinwheel.functions.records import (
     as_generated,
     checked_int,
-    checked_text,
     decode_text,
     encode_record,
     is_json_object,
     is_one_value,
+    read_fields,
     read_record,
-    record_variant_type,
+    scalar_text,
 )
 from pinwheel.schema import INT_FIELDS, MESSAGE_ID, RECORD_FIELDS, RECORD_SCHEMA
 
@@ -41,25 +41,25 @@ def validate_records(
     number or boolean as its JSON text; arrays and objects fail. A failing
     field is NULL.
 
-    The text is parsed once and each field extracted once: the object is
-    cast in one pass to a struct of VARIANT fields, and the per-field checks
-    run on those small values. The result leaves through a generator, so
+    Two passes over the text read all fields, once as VARIANTs, which know
+    their JSON type, and once as text; the per-field checks run on those
+    small values. The result leaves through a generator, so
     filters on the checked fields stay above it instead of being rewritten
     into copies of the whole check.
     """
     keep = list(keep)
     text = df.select(*keep, _text_of(df, col).alias("__t"))
-    parsed = text.select(*keep, F.try_parse_json("__t").alias("__v"), F.when(is_one_value("__t"), F.json_object_keys("__t")).alias("__k"))
-    whole = (
-        F.col("__k").isNotNull() & (F.size("__k") == F.size(F.array_distinct("__k"))) & F.col("__v").isNotNull()
+    parsed = text.select(
+        *keep,
+        F.when(is_one_value("__t"), F.json_object_keys("__t")).alias("__k"),
+        read_fields("__t", fields).alias("__r"),
+        read_fields("__t", fields, "string").alias("__s"),
     )
-    split = parsed.select(
+    whole = F.col("__k").isNotNull() & (F.size("__k") == F.size(F.array_distinct("__k")))
+    typed = parsed.select(
         *keep,
         F.coalesce(whole, F.lit(False)).alias("__whole"),
-        F.try_variant_get("__v", "$", record_variant_type(fields)).alias("__r"),
-    )
-    typed = split.select(
-        *keep, "__whole",
+        *[F.col(f"__s.{f}").alias(f"__text_{f}") for f in fields],
         *[F.col(f"__r.{f}").alias(f"__fv_{f}") for f in fields],
         *[F.schema_of_variant(F.col(f"__r.{f}")).alias(f"__kind_{f}") for f in fields],
     )
@@ -68,7 +68,9 @@ def validate_records(
         *[
             F.when(
                 F.col("__whole"),
-                (checked_int if f in INT_FIELDS else checked_text)(F.col(f"__fv_{f}"), F.col(f"__kind_{f}")),
+                checked_int(F.col(f"__fv_{f}"), F.col(f"__kind_{f}"))
+                if f in INT_FIELDS
+                else scalar_text(F.col(f"__text_{f}"), F.col(f"__kind_{f}")),
             ).alias(f)
             for f in fields
         ],

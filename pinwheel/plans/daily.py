@@ -15,6 +15,7 @@ from pinwheel.functions import folder_date, json_field_text, key_segment, saniti
 from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import ARCHIVE_COLUMNS, LITERAL_RULES, PIN_RULES, CleaningRules
 from pinwheel.sinks.archive import compact_rows, refile_rows
+from pinwheel.session import work_folder
 from pinwheel.sources.archive import as_date, latest_day, rows_of_day
 from pinwheel.sources.archive import scan_day as scan_day_folder
 from pinwheel.sources.objects import latest_objects, object_records, versions_of_day
@@ -45,15 +46,15 @@ def run_daily(spark: SparkSession, root: str, day=None, fmt: str = "json", rules
     return clean_day(scan_day_folder(spark, root, day, fmt), rules)
 
 
-def clean_days(archive: DataFrame, rules: CleaningRules = PIN_RULES) -> DataFrame:
-    """The daily clean of every folder day at once, labelled by day.
+def clean_days(archive: DataFrame, rules: CleaningRules = PIN_RULES, order_by=("ingest_ts", "seq")) -> DataFrame:
+    """The daily clean of every folder day at once, labelled by day; the latest by `order_by` counts.
 
     Days are independent, so the whole archive is one job keyed by
     (day, storage id) rather than one job per day.
     """
-    needed = [c for c in archive.columns if c in set(rules.columns) | {"ingest_ts", "seq", "year", "month", "day"}]
+    needed = [c for c in archive.columns if c in {*rules.columns, *order_by, "year", "month", "day"}]
     keyed = archive.select(*needed).filter(F.col("unique_id").isNotNull()).withColumn("storage_id", sanitize_id("unique_id"))
-    latest = ops.latest_per_key(keyed, ["year", "month", "day", "storage_id"])
+    latest = ops.latest_per_key(keyed, ["year", "month", "day", "storage_id"], order_by)
     out = ops.null_sentinels(latest, rules.placeholders)
     out = ops.require_non_null(out, rules.content, rules.at_least)
     return ops.normalise_fields(out, rules).select("year", "month", "day", *rules.columns)
@@ -95,14 +96,16 @@ def daily_clean_literal(spark: SparkSession, tables: str, day=None) -> DataFrame
 
 
 def daily_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily job for every archived day, rows labelled by day."""
-    return clean_days(_archive(spark, tables))
+    """The daily job for every archived day, written by day and read back."""
+    out = work_folder(spark, "backfill")
+    write_backfill(spark, tables, out)
+    return read_backfill(spark, out)
 
 
 def write_backfill(spark: SparkSession, tables: str, out: str, fmt: str = "parquet") -> None:
     """Write the backfill partitioned by day, replacing only the days it holds."""
     (
-        daily_backfill(spark, tables)
+        clean_days(_archive(spark, tables))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "day")

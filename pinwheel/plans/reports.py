@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinwheel import operators as ops
@@ -78,6 +78,18 @@ def follower_count_quantiles(spark: SparkSession, tables: str, accuracy: int = 1
     return q.select("n", *[F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
 
 
+def popular_tags(spark: SparkSession, tables: str) -> DataFrame:
+    """Tags of each category ranked by how many pins carry them."""
+    tagged = _archive(spark, tables).where(F.col("unique_id").isNotNull() & (F.col("tag_list") != PLACEHOLDERS["tag_list"]))
+    tags = tagged.select("category", "unique_id", F.explode(F.split("tag_list", ",")).alias("tag")).where("tag != ''")
+    counts = tags.distinct().groupBy("category", "tag").agg(F.count(F.lit(1)).alias("pins"))
+    # A rank depends on the pins alone, and a category has few different numbers of pins however many tags it has.
+    more = Window.partitionBy("of").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.groupBy(F.col("category").alias("of"), F.col("pins").alias("n")).agg(F.count(F.lit(1)).alias("tags"))
+    ranks = ranks.select("of", "n", (F.coalesce(F.sum("tags").over(more), F.lit(0)) + 1).alias("rank"))
+    return counts.join(ranks, F.expr("category <=> of and pins = n")).select("category", "tag", "pins", "rank")
+
+
 # Expected-result SQL (DuckDB, tables as views named after them): what each job returns, stated in a second engine.
 
 PLACEHOLDER_COUNTS_DAILY_SQL = "\nUNION ALL\n".join(
@@ -107,3 +119,10 @@ ARCHIVE_CATEGORY_DAILY_SQL = """
 SELECT year, month, day, category, count(*) AS "rows", count(DISTINCT unique_id) AS pins
 FROM pin_archive GROUP BY year, month, day, category
 """
+
+POPULAR_TAGS_SQL = f"""
+WITH t AS (SELECT category, unique_id, unnest(string_split(tag_list, ',')) AS tag FROM pin_archive
+           WHERE unique_id IS NOT NULL AND tag_list <> {_s.q(PLACEHOLDERS['tag_list'])}),
+c AS (SELECT category, tag, count(DISTINCT unique_id) AS pins FROM t WHERE tag <> '' GROUP BY category, tag)
+SELECT category, tag, pins, rank() OVER (PARTITION BY category ORDER BY pins DESC) AS rank FROM c
+"""

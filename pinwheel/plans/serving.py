@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwheel import operators as ops
+from pinwheel.functions.text import strip_marker
 from pinwheel.plans import sql_parts as _s
 from pinwheel.plans.fields import CLEAN_RECORDS_SQL
 from pinwheel.plans.topic import one_side_only, stream_rules_batch
@@ -32,8 +33,23 @@ def merge_serving(served: DataFrame, incoming: DataFrame, keys=DEDUP_KEYS) -> Da
 
 
 def serving_dedup_repair(spark: SparkSession, tables: str) -> DataFrame:
-    """The serving table with rows identical in every column collapsed."""
-    return ops.distinct_rows(_served(spark, tables))
+    """The serving table with rows identical in every column collapsed, written anew."""
+    return materialize(ops.distinct_rows(_served(spark, tables)), spark, "served")
+
+
+def upgrade_rows(served: DataFrame) -> DataFrame:
+    """Rows of older cleaners in today's format, those that thereby become identical as one.
+
+    They left a blank before the path in `save_location`, and the story-page
+    marker or its brackets in `is_image_or_video`.
+    """
+    media = F.replace(strip_marker("is_image_or_video"), F.lit("()"), F.lit(""))
+    return ops.distinct_rows(served.withColumns({"save_location": F.ltrim("save_location"), "is_image_or_video": media}))
+
+
+def serving_upgrade(spark: SparkSession, tables: str) -> DataFrame:
+    """The serving table with the rows of older cleaners brought to today's format, written anew."""
+    return materialize(upgrade_rows(_served(spark, tables)), spark, "served")
 
 
 def serving_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,7 +72,7 @@ def serving_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """The serving table plus each clean archive row whose key it lacks."""
     served = _served(spark, tables)
     clean = ops.clean_records(read_table(spark, tables, PIN_ARCHIVE), order_by=("ingest_ts", "seq"))
-    return served.unionByName(missing_keys(clean, served))
+    return materialize(served.unionByName(missing_keys(clean, served)), spark, "served")
 
 
 def append_backfill(spark: SparkSession, tables: str, served: DataFrame, append) -> DataFrame:
@@ -76,13 +92,13 @@ def append_backfill(spark: SparkSession, tables: str, served: DataFrame, append)
 def serving_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The serving table after an idempotent upsert of the stream leg's rows."""
     incoming = stream_rules_batch(read_table(spark, tables, PIN_MESSAGES))
-    return merge_serving(_served(spark, tables), incoming)
+    return materialize(merge_serving(_served(spark, tables), incoming), spark, "served")
 
 
 def serving_append(spark: SparkSession, tables: str) -> DataFrame:
     """The serving table after appending the stream leg's rows as they come, without dedup."""
     incoming = stream_rules_batch(read_table(spark, tables, PIN_MESSAGES))
-    return _served(spark, tables).unionByName(incoming)
+    return materialize(_served(spark, tables).unionByName(incoming), spark, "served")
 
 
 def batch_stream_key_diff(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,3 +172,8 @@ SELECT {_s.KEYS}, 'stream_only' AS side FROM ({_STREAM_KEYS} EXCEPT {_BATCH_KEYS
 
 # The stream leg's dedup keys; used to check the stream jobs, whose surviving rows are open.
 STREAM_CLEAN_KEYS_SQL = _STREAM_KEYS
+
+SERVING_UPGRADE_SQL = f"""
+SELECT DISTINCT {_s.CLEAN_COLS} FROM (SELECT * REPLACE (ltrim(save_location, ' ') AS save_location,
+  replace(replace(is_image_or_video, {_s.q(_s.STORY_MARKER)}, ''), '()', '') AS is_image_or_video) FROM served_pins)
+"""

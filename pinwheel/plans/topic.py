@@ -17,6 +17,7 @@ from pinwheel.functions.dates import folder_date
 from pinwheel.operators.dedup import first_per_key
 from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import MESSAGE_ID
+from pinwheel.session import materialize, work_folder
 from pinwheel.sources.tables import PIN_ARCHIVE, PIN_MESSAGES, TOPIC_COMMITS, read_table
 from pinwheel.streaming.archiver import archived_rows, classify_messages, quarantined_rows
 
@@ -34,13 +35,15 @@ def parse_json(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_topic(spark: SparkSession, tables: str) -> DataFrame:
-    """Every message checked against the record model, with the fields at fault."""
-    return ops.validate_records(_messages(spark, tables), "value", keep=MESSAGE_ID)
+    """Every message checked against the record model, with the fields at fault; failing ones are also set aside."""
+    checked = materialize(ops.validate_records(_messages(spark, tables), "value", keep=MESSAGE_ID), spark, "checked-messages")
+    ops.rejected(checked).select(*MESSAGE_ID, "errors").write.parquet(work_folder(spark, "quarantine"))
+    return checked
 
 
 def invalid_message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Messages that cannot become archive records, each with the first reason that applies."""
-    return quarantined_rows(classify_messages(_messages(spark, tables)))
+    """Messages that cannot become archive records, each with the first reason that applies, as set aside."""
+    return materialize(quarantined_rows(classify_messages(_messages(spark, tables))), spark, "quarantine")
 
 
 def hot_pins_top20(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pinwheel.operators.records import to_messages
 from pinwheel.schema import RECORD_FIELDS
@@ -29,7 +30,17 @@ def kafka_sink(df: DataFrame, servers: str, topic: str, fields=RECORD_FIELDS, ch
 
 
 def topic_files_sink(df: DataFrame, path: str, topic: str, fields=RECORD_FIELDS) -> None:
-    """Append the messages Kafka would receive to Parquet files (key, value, topic)."""
-    from pyspark.sql import functions as F
+    """Append the messages Kafka would receive to Parquet files, in the Kafka source's columns.
 
-    to_messages(df, fields).withColumn("topic", F.lit(topic)).write.mode("append").parquet(path)
+    Each writing task stands in for a topic partition; offsets are unique within one call only.
+    """
+    messages = to_messages(df, fields).withColumns(
+        {
+            "topic": F.lit(topic),
+            "partition": F.spark_partition_id(),
+            "offset": F.monotonically_increasing_id(),
+            "timestamp": F.current_timestamp(),
+            "timestampType": F.lit(0),
+        }
+    )
+    messages.write.mode("append").parquet(path)

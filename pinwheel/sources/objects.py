@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinwheel.functions.dates import key_segment
-from pinwheel.functions.records import as_generated, is_json_object, record_variant_type, variant_int, variant_text
+from pinwheel.functions.records import as_generated, is_json_object, read_fields, scalar_int, scalar_text
 from pinwheel.operators.dedup import first_per_key
 from pinwheel.schema import ARCHIVE_COLUMNS, INT_FIELDS, RECORD_FIELDS
 from pinwheel.sources.archive import as_date
@@ -45,21 +45,22 @@ def object_records(objects: DataFrame, body: str = "body") -> DataFrame:
     """Archive rows read from object bodies: text fields as text, integers only from JSON integers.
 
     Bodies that are not JSON objects give no row; ingest_ts and seq are NULL.
-    Each body is parsed once and cast in one pass to a struct of VARIANT
-    fields; the per-field reads work on those small values.
+    Two passes over a body read all fields, as VARIANTs and as text; the
+    per-field reads work on those small values.
     """
     extra = [c for c in objects.columns if c not in ARCHIVE_COLUMNS and c != body]
     parsed = objects.filter(is_json_object(body)).select(
         *extra, "year", "month", "day",
-        F.try_variant_get(F.try_parse_json(body), "$", record_variant_type()).alias("__r"),
+        read_fields(body).alias("__r"),
+        read_fields(body, kind="string").alias("__s"),
     )
     kinds = parsed.select(
         *extra, "year", "month", "day",
-        *[F.col(f"__r.{f}").alias(f"__fv_{f}") for f in RECORD_FIELDS],
+        *[F.col(f"__s.{f}").alias(f"__text_{f}") for f in RECORD_FIELDS],
         *[F.schema_of_variant(F.col(f"__r.{f}")).alias(f"__kind_{f}") for f in RECORD_FIELDS],
     )
     fields = [
-        (variant_int if f in INT_FIELDS else variant_text)(F.col(f"__fv_{f}"), F.col(f"__kind_{f}")).alias(f)
+        (scalar_int if f in INT_FIELDS else scalar_text)(F.col(f"__text_{f}"), F.col(f"__kind_{f}")).alias(f)
         for f in RECORD_FIELDS
     ]
     return kinds.select(

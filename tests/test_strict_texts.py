@@ -14,7 +14,7 @@ from pinwheel.streaming.archiver import failure_reason
 RECORD = json.dumps({f: 1 if f in ("index", "downloaded") else f for f in RECORD_FIELDS})
 
 
-@pytest.mark.parametrize("tail", [" garbage", RECORD, "}", ",{}", " null"])
+@pytest.mark.parametrize("tail", [" garbage", RECORD, "}", ",{}", " null", ",0],[0"])
 def test_text_after_the_object_makes_it_malformed(spark, tail):
     df = spark.createDataFrame([(1, RECORD + tail), (2, RECORD + " \n")], "request_id long, body string")
     errors = {r.request_id: len(r.errors) for r in validate_records(df).collect()}
@@ -30,3 +30,22 @@ def test_text_after_the_object_makes_it_malformed(spark, tail):
 def test_counts_with_a_line_break_do_not_parse(spark):
     df = spark.createDataFrame([("25k\n",), ("25k\r\n",), ("25\u2028",), ("25",)], "c string")
     assert [tuple(r) for r in df.select(parse_count("c"), parse_count_literal("c")).collect()] == [(None, None)] * 3 + [(25, 25)]
+
+
+def test_only_the_field_that_repeats_a_key_fails(spark):
+    twice = '{"a": 1, "a": 2}'
+    extra, tags = RECORD[:-1] + f', "more": {twice}}}', RECORD.replace('"tag_list": "tag_list"', f'"tag_list": {twice}')
+    df = spark.createDataFrame([(1, extra), (2, tags), (3, RECORD[:-1] + ', "title": "again"}')], "request_id long, body string")
+    errors = {r.request_id: r.errors for r in validate_records(df).collect()}
+    assert errors == {1: [], 2: ["tag_list"], 3: list(RECORD_FIELDS)}
+    folders = df.where("request_id < 3").select("body", F.lit("2024").alias("year"), F.lit("02").alias("month"), F.lit("05").alias("day"))
+    assert [r.title for r in object_records(folders).collect()] == ["title", "title"]
+
+
+def test_whole_valued_fractions(spark):
+    body = RECORD.replace('"follower_count": "follower_count"', '"follower_count": 25.0').replace('"index": 1', '"index": 1.0')
+    df = spark.createDataFrame([(1, body)], "request_id long, body string")
+    checked = validate_records(df).first()
+    assert (checked.follower_count, checked["index"], checked.errors) == ("25.0", 1, [])
+    row = object_records(df.select("body", F.lit("2024").alias("year"), F.lit("02").alias("month"), F.lit("05").alias("day"))).first()
+    assert (row.follower_count, row["index"], row.downloaded) == ("25.0", None, 1)
