@@ -16,7 +16,7 @@ from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import ARCHIVE_COLUMNS, LITERAL_RULES, PIN_RULES, CleaningRules
 from pinwheel.sinks.archive import compact_rows, refile_rows
 from pinwheel.session import work_folder
-from pinwheel.sources.archive import as_date, latest_day, rows_of_day
+from pinwheel.sources.archive import as_date, latest_day, read_archive, rows_of_day, write_archive
 from pinwheel.sources.archive import scan_day as scan_day_folder
 from pinwheel.sources.objects import latest_objects, object_records, versions_of_day
 from pinwheel.sources.tables import ARCHIVE_OBJECTS, PIN_ARCHIVE, read_table
@@ -165,22 +165,27 @@ def migrate_object_archive(spark: SparkSession, tables: str) -> DataFrame:
     return object_records(latest_objects(_objects(spark, tables))).select(*ARCHIVE_COLUMNS)
 
 
-def write_migrated_objects(spark: SparkSession, tables: str, root: str, files_per_day: int = 4) -> None:
+def write_migrated_objects(spark: SparkSession, tables: str, root: str) -> None:
     """Append the old store's records to the day folders of the archive at `root`."""
-    from pinwheel.sources.archive import write_archive
+    write_archive(migrate_object_archive(spark, tables), root)
 
-    write_archive(migrate_object_archive(spark, tables), root, files_per_day=files_per_day)
+
+def _as_archive(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows as read back from a new archive of day folders."""
+    root = work_folder(spark, "archive")
+    write_archive(rows, root)
+    return read_archive(spark, root).select(*ARCHIVE_COLUMNS)
 
 
 def archive_compact_day(spark: SparkSession, tables: str, day=None) -> DataFrame:
-    """One day's rows with retried-write repeats removed (what compaction writes back)."""
+    """One day's rows with retried-write repeats removed, in a few large files of a new archive."""
     archive = _archive(spark, tables)
-    return compact_rows(rows_of_day(archive, _run_day(archive, day)).select(*ARCHIVE_COLUMNS))
+    return _as_archive(spark, compact_rows(rows_of_day(archive, _run_day(archive, day)).select(*ARCHIVE_COLUMNS)))
 
 
 def refile_archive(spark: SparkSession, tables: str) -> DataFrame:
-    """Every archive row under the folder of its arrival date."""
-    return refile_rows(_archive(spark, tables)).select(*ARCHIVE_COLUMNS)
+    """Every archive row under the folder of its arrival date, in a new archive."""
+    return _as_archive(spark, refile_rows(_archive(spark, tables)).select(*ARCHIVE_COLUMNS))
 
 
 def misfiled_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,6 +24,8 @@ from pinwheel.functions import (
 )
 from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import ARCHIVE_COLUMNS, DEDUP_KEYS, RECORD_FIELDS
+from pinwheel.session import work_folder
+from pinwheel.sinks.kafka import topic_files_sink
 from pinwheel.sources.tables import PIN_ARCHIVE, read_table
 
 
@@ -123,8 +125,10 @@ def encode_json(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish_records(spark: SparkSession, tables: str) -> DataFrame:
-    """The message values a replay of the archive publishes, one per row."""
-    return ops.encode_json(_archive(spark, tables), keep=(), fields=RECORD_FIELDS)
+    """Publish the archive's records to a topic in files, for a replay; returns the messages' values."""
+    topic = work_folder(spark, "published")
+    topic_files_sink(_archive(spark, tables), topic, "pins")
+    return spark.read.parquet(topic).select(F.col("value").cast("string").alias("value"))
 
 
 def clean_records(spark: SparkSession, tables: str) -> DataFrame:
