@@ -27,6 +27,8 @@ from pinwheel.sources.tables import read_table
 ORDER = 4
 #: Labelled texts per language that a model is fitted on, and calibrated on beside them.
 SAMPLE = 1500
+#: The share of calibration texts that sets a language's limit; the rest may be mislabelled.
+USUAL = 0.95
 UNKNOWN = "und"
 
 _PIECE = 1 << 20  # characters looked up at once
@@ -156,7 +158,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """A model of every non-null `lang`, from at most `sample` texts of each, chosen by a hash of doc_id.
 
     As many further texts calibrate how well a language is explained by its own
-    model. What reaches the driver is bounded by the sample, not by the corpus.
+    model, without those that another language explains better. What reaches the driver is bounded by the sample, not by the corpus.
     """
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.where("lang is not null and doc_id is not null and text rlike '\\\\p{L}'").select("doc_id", "lang")
@@ -167,11 +169,12 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     if not languages:
         return LanguageModel()
     model = fit(languages, np.searchsorted(languages, counted["lang"]), counted["packed"].to_numpy().view(np.uint64), counted["n"].to_numpy())
-    model.limits = np.full(len(languages), np.inf)
-    scored = texts.where("rank % 2 = 0").select("lang", "text").mapInArrow(partial(_calibrate, model=model), "lang string, entropy double, letters long")
-    usual = scored.where("letters >= 100").groupBy("lang").agg(F.avg("entropy").alias("mean"), F.max("entropy").alias("most"))
+    model.limits = np.full(len(languages), np.log(len(model.keys[0]) + 1))  # as if all characters were equally likely
+    scored = texts.where("rank % 2 = 0").select("lang", "text").mapInArrow(partial(_calibrate, model=model), "lang string, entropy double, letters long, best boolean")
+    parts = {"middle": 0.5, "high": USUAL}  # of the texts with 100 letters or more, or of all if there are none
+    usual = scored.where("best").groupBy("lang").agg(*(F.expr(f"coalesce(percentile(if(letters >= 100, entropy, null), {part}), percentile(entropy, {part}))").alias(name) for name, part in parts.items()))
     for row in usual.collect():
-        model.limits[languages.index(row["lang"])] = row["most"] + (row["most"] - row["mean"]) + 0.5
+        model.limits[languages.index(row["lang"])] = row["high"] + 2 * (row["high"] - row["middle"]) + 0.5
     return model
 
 
@@ -180,7 +183,7 @@ def _calibrate(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Itera
         entropies, letters = model.cross_entropies(batch.column("text").to_pylist())
         own = np.searchsorted(model.languages, batch.column("lang").to_pylist())
         own = np.minimum(own, len(model.languages) - 1)
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(entropies[np.arange(len(own)), own]), pa.array(letters.astype(np.int64))], names=["lang", "entropy", "letters"])
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(entropies[np.arange(len(own)), own]), pa.array(letters.astype(np.int64)), pa.array(entropies.argmin(axis=1) == own)], names=["lang", "entropy", "letters", "best"])
 
 
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:

@@ -171,6 +171,18 @@ def test_languages(spark, documents):
     assert {r.lang_pred for r in language.identify_languages(documents, language.train(documents.limit(0))).collect()} == {"und"}
 
 
+def test_mislabelled_texts_leave_unknown_languages_rejected(spark):
+    """Invented texts: a few of random letters carry the label of a language, and another language has short texts only."""
+    rng = random.Random(3)
+    known, unknown = "the stone river under bridge light".split(), "kwiat dzisiaj szybko przyszedł wczoraj mgła".split()
+    rows = [(i, prose(rng, 40, known), "bb") for i in range(160)] + [(i, "kala vesi", "aa") for i in range(200, 210)]
+    rows += [(i, "".join(rng.choice("qwxzjkvpyf ") for _ in range(300)), "bb") for i in range(300, 304)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [(i, prose(rng, 40, known if i < 20 else unknown)) for i in range(40)]
+    found = result(language.identify_languages(spark.createDataFrame(texts, "doc_id long, text string"), model))
+    assert np.isfinite(model.limits).all() and [found[i].accepted for i in range(40)] == [True] * 20 + [False] * 20
+
+
 def test_quality_counts_and_rules(spark, documents):
     labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
     found = result(quality.judge_quality(documents, labels, spark))
