@@ -3,33 +3,34 @@
 Training on several segmentations of the same words makes a model less brittle.
 Texts are encoded with the pieces of a SentencePiece BPE model. The agenda holds
 all merges of neighbouring pieces, best first; each one taken from it is skipped
-with probability `dropout`, decided by a hash of the seed, the merge and its
-place. So a seed gives the same segmentation on every run, and another seed
-gives another one. Without dropout the ids are those of the library, except that the
-sign U+2581 in a text stays apart from a space.
+with probability `dropout`, decided by a hash of the seed, the doc_id, the word's
+place in the text and the merge's turn. So a word is cut in different ways
+throughout the corpus, while a seed gives the same result on every run. What is
+remembered of a word is how it is cut when given turns are skipped. Without
+dropout the ids are those of the library, except that the sign U+2581 in a text
+stays apart from a space.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
-import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pinwheel.llm.text import text_slices
+from pinwheel.llm.text import mix, text_slices
 from pinwheel.sources.tables import read_table
 
 SPACE = "▁"
 DROPOUT = 0.1
-#: Segmentations of one word under one seed; a document uses one of them. More cost more time.
-VARIANTS = 1
 REMEMBERED = 600_000
 WORD = 64
 NEVER = float("inf")
@@ -45,6 +46,17 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+@dataclass(slots=True)
+class Cut:
+    """The ids of a word when the merges at the turns `skipped` are left out; `turns` merges were tried in all."""
+
+    word: str
+    skipped: tuple[int, ...]
+    ids: bytes
+    turns: int
+    more: dict[int, "Cut"] = field(default_factory=dict)
+
+
 class PieceCoder:
     """Encodes and decodes with the pieces of one model, one dropout and one seed."""
 
@@ -63,33 +75,38 @@ class PieceCoder:
             self._text[i] = piece.encode()
         for b, i in byte_ids.items():
             self._text[i] = bytes([b])
-        self._skip_below, self._seed = int(dropout * 2**32), seed
-        self._known: dict[tuple[str, int], bytes] = {}
+        self._dropout, self._seed = dropout, np.array([seed]).astype(np.uint64)
+        self._per_log = 1 / math.log1p(-dropout) if 0 < dropout < 1 else 0.0
+        self._known: dict[str, Cut] = {}
+        self._n_known = 0
 
-    def _skipped(self, merged: str, place: int, key: int) -> bool:
-        return zlib.crc32(merged.encode(), key + place) * 2654435761 & 0xFFFFFFFF < self._skip_below
+    def _gaps(self, key: np.ndarray, place: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """How many merges of the word at `place` are made before its next skipped one, `n` being skipped already."""
+        hashed = mix(mix(key + place.astype(np.uint64)) + n.astype(np.uint64))
+        return (np.log(((hashed >> np.uint64(11)) + 0.5) * 2.0**-53) * self._per_log).astype(np.int64)
 
-    def _merge_word(self, pieces: list[str], key: int) -> list[str]:
+    def _merge_word(self, pieces: list[str], skipped: Collection[int]) -> tuple[list[str], int]:
         """For the few pieces of a word, the agenda is a list of the ranks of all neighbours."""
-        rank, skip = self._rank, self._skip_below
+        rank, turn = self._rank, -1
         agenda = [rank.get(a + b, NEVER) for a, b in zip(pieces, pieces[1:])]
         while agenda and (best := min(agenda)) < NEVER:
             i = agenda.index(best)
-            merged = pieces[i] + pieces[i + 1]
-            if skip and self._skipped(merged, i, key):
+            turn += 1
+            if turn in skipped:
                 agenda[i] = NEVER
                 continue
+            merged = pieces[i] + pieces[i + 1]
             pieces[i : i + 2] = [merged]
             del agenda[i]
             if i:
                 agenda[i - 1] = rank.get(pieces[i - 1] + merged, NEVER)
             if i < len(agenda):
                 agenda[i] = rank.get(merged + pieces[i + 1], NEVER)
-        return pieces
+        return pieces, turn + 1
 
-    def _merge_long(self, pieces: list[str | None], key: int) -> list[str]:
+    def _merge_long(self, pieces: list[str | None], skipped: Collection[int]) -> tuple[list[str], int]:
         """For a long run without spaces, the agenda is a heap, so that time doesn't grow with the square."""
-        rank, n = self._rank, len(pieces)
+        rank, n, turn = self._rank, len(pieces), -1
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(rank[a + b], i, i + 1, a + b) for i, (a, b) in enumerate(zip(pieces, pieces[1:])) if a + b in rank]
         heapq.heapify(agenda)
@@ -97,7 +114,8 @@ class PieceCoder:
             _, i, j, merged = heapq.heappop(agenda)
             if pieces[i] is None or pieces[j] is None or after[i] != j or len(pieces[i]) + len(pieces[j]) != len(merged):
                 continue  # one side has been merged since
-            if self._skip_below and self._skipped(merged, i, key):
+            turn += 1
+            if turn in skipped:
                 continue
             pieces[i], pieces[j] = merged, None
             k = after[i] = after[j]
@@ -107,30 +125,55 @@ class PieceCoder:
                     heapq.heappush(agenda, (rank[both], i, k, both))
             if (h := before[i]) >= 0 and (both := pieces[h] + merged) in rank:
                 heapq.heappush(agenda, (rank[both], h, i, both))
-        return [piece for piece in pieces if piece is not None]
+        return [piece for piece in pieces if piece is not None], turn + 1
 
-    def _segment(self, part: str, variant: int) -> bytes:
-        key = (self._seed << 8 ^ variant) << 12 & 0x7FFFFFFF
+    def _cut(self, word: str, skipped: Collection[int] = ()) -> Cut:
+        pieces, turns = (self._merge_word if len(word) <= WORD else self._merge_long)(list(word), skipped)
         ids = array("I")
-        for piece in (self._merge_word if len(part) <= WORD else self._merge_long)(list(part), key):
+        for piece in pieces:
             if (known := self._id.get(piece)) is not None:
                 ids.append(known)
             else:
                 ids.extend(self._bytes[b] for b in piece.encode())
-        return ids.tobytes()
-
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
+        self._n_known += 1
+        return Cut(word, tuple(skipped), ids.tobytes(), turns)
+
+    def _vary(self, cuts: list[Cut], doc_id: int) -> None:
+        """Replace the cuts of a text's words by those without the merges that the hashes choose to skip."""
+        key = mix(mix(np.array([doc_id]).astype(np.uint64)) + self._seed)
+        turns = np.array([cut.turns for cut in cuts])
+        at = np.flatnonzero(turns)
+        last, n = np.full(len(at), -1), 0
+        while len(at):
+            last += 1 + self._gaps(key, at, np.array([n]))
+            skips = last < turns[at]
+            at, last, n = at[skips], last[skips], n + 1
+            for i, turn in zip(at.tolist(), last.tolist()):
+                cut = cuts[i]
+                if len(cut.word) > WORD:  # it skips many merges, so all are chosen at once
+                    chosen = np.cumsum(1 + self._gaps(key, np.array([i]), np.arange(3 * len(cut.word)))) - 1
+                    cuts[i], turns[i] = self._cut(cut.word, set(chosen.tolist())), 0
+                    continue
+                if turn not in cut.more:
+                    cut.more[turn] = self._cut(cut.word, (*cut.skipped, turn))
+                cuts[i] = cut.more[turn]
+                turns[i] = cuts[i].turns
+
+    def encode(self, text: str, doc_id: int | None = None) -> np.ndarray:
         """The ids of a text; an empty text has none."""
         if not text:
             return np.empty(0, np.uint32)
-        known, parts = self._known, _PART.findall(" " + text)
-        for part in set(parts):
-            if (part, variant) not in known:
-                known[part, variant] = self._segment(part, variant)
-        ids = np.frombuffer(b"".join([known[part, variant] for part in parts]), np.uint32)
-        if len(known) > REMEMBERED:
+        known, words = self._known, _PART.findall(" " + text)
+        for word in set(words):
+            if word not in known:
+                known[word] = self._cut(word)
+        cuts = [known[word] for word in words]
+        if self._dropout:
+            self._vary(cuts, doc_id or 0)
+        if self._n_known > REMEMBERED:
             known.clear()
-        return ids
+            self._n_known = 0
+        return np.frombuffer(b"".join([cut.ids for cut in cuts]), np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
@@ -146,7 +189,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: str, dropout: float, seed:
     for batch in text_slices(batches):
         ids, restored = [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            ids.append(coder.encode(text or "", zlib.crc32(str(doc_id).encode()) % VARIANTS))
+            ids.append(coder.encode(text or "", doc_id))
             restored.append(coder.decode(ids[-1]) == (text or ""))
         offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))

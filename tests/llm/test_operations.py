@@ -264,6 +264,17 @@ def test_pieces_decode_losslessly_and_vary(spark, documents):
     assert first == again and first != other
     odd = pieces.PieceCoder(pieces.piece_model(), 0.3)
     assert odd.decode(odd.encode("a ▁ b" + "x" * 500)) == "a ▁ b" + "x" * 500
+    signs = "▁ \ue000\ue002 a▁\ue000 "
+    assert odd.decode(odd.encode(signs)) == signs
+
+
+def test_pieces_of_a_word_vary_within_a_text_and_between_texts(spark):
+    rows = [(i, "government " * 200) for i in range(20)]
+    found = result(pieces.encode_pieces(spark.createDataFrame(rows, "doc_id long, text string"), pieces.piece_model()))
+    coder = pieces.PieceCoder(pieces.piece_model())
+    whole = coder.encode("government")[0]
+    assert all(0 < r.ids.count(whole) < 200 for r in found.values())
+    assert len({tuple(r.ids) for r in found.values()}) == 20
 
 
 def test_empty_tables(spark, documents, scratch):
