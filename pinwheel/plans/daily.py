@@ -14,7 +14,7 @@ from pinwheel import operators as ops
 from pinwheel.functions import folder_date, json_field_text, key_segment, sanitize_id, utc_date
 from pinwheel.plans import sql_parts as _s
 from pinwheel.schema import ARCHIVE_COLUMNS, LITERAL_RULES, PIN_RULES, CleaningRules
-from pinwheel.sinks.archive import compact_rows, refile_rows
+from pinwheel.sinks.archive import compact_day, refile_archive_store
 from pinwheel.session import work_folder
 from pinwheel.sources.archive import as_date, latest_day, read_archive, rows_of_day, write_archive
 from pinwheel.sources.archive import scan_day as scan_day_folder
@@ -170,22 +170,27 @@ def write_migrated_objects(spark: SparkSession, tables: str, root: str) -> None:
     write_archive(migrate_object_archive(spark, tables), root)
 
 
-def _as_archive(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """The rows as read back from a new archive of day folders."""
+def _as_archive(spark: SparkSession, rows: DataFrame) -> str:
+    """The rows in an archive of day folders; returns its root."""
     root = work_folder(spark, "archive")
-    write_archive(rows, root)
-    return read_archive(spark, root).select(*ARCHIVE_COLUMNS)
+    write_archive(rows.select(*ARCHIVE_COLUMNS), root)
+    return root
 
 
 def archive_compact_day(spark: SparkSession, tables: str, day=None) -> DataFrame:
-    """One day's rows with retried-write repeats removed, in a few large files of a new archive."""
+    """One archived day after its files were replaced by a few large ones without retried-write repeats."""
     archive = _archive(spark, tables)
-    return _as_archive(spark, compact_rows(rows_of_day(archive, _run_day(archive, day)).select(*ARCHIVE_COLUMNS)))
+    day = _run_day(archive, day)
+    root = _as_archive(spark, rows_of_day(archive, day))
+    compact_day(spark, root, day)
+    return scan_day_folder(spark, root, day).select(*ARCHIVE_COLUMNS)
 
 
 def refile_archive(spark: SparkSession, tables: str) -> DataFrame:
-    """Every archive row under the folder of its arrival date, in a new archive."""
-    return _as_archive(spark, refile_rows(_archive(spark, tables)).select(*ARCHIVE_COLUMNS))
+    """The archive after its misfiled rows were moved to the folder of their arrival date; other days stay untouched."""
+    root = _as_archive(spark, _archive(spark, tables))
+    refile_archive_store(spark, root)
+    return read_archive(spark, root).select(*ARCHIVE_COLUMNS)
 
 
 def misfiled_rows(spark: SparkSession, tables: str) -> DataFrame:

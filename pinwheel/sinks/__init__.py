@@ -1,6 +1,6 @@
 """Writers: the serving database, the topic and the raw archive."""
 
-from pinwheel.sinks.archive import archive_sink, compact_day, compact_rows, refile_archive_store, refile_rows
+from pinwheel.sinks.archive import archive_sink, compact_day, compact_rows, refile_archive_store, refile_rows, tidy_archive
 from pinwheel.sinks.jdbc import jdbc_batch_sink, jdbc_sink
 from pinwheel.sinks.kafka import kafka_sink, topic_files_sink
 
@@ -13,5 +13,6 @@ __all__ = [
     "kafka_sink",
     "refile_archive_store",
     "refile_rows",
+    "tidy_archive",
     "topic_files_sink",
 ]
