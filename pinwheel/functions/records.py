@@ -50,12 +50,14 @@ def read_record_field(text, name: str, schema=RECORD_SCHEMA) -> Column:
 def is_one_value(text) -> Column:
     """True when a text is one well-formed JSON value and nothing else; the readers themselves stop after the first.
 
-    The text is read as an array's first element. The second must be the
-    text's own hash, which no text can bring along.
+    The text is read as an array's first element. The second and last must be
+    the text's own hash, which no text can bring along. Strings in single quotes
+    and raw line breaks or tabs inside strings are no JSON.
     """
     t = _col(text)
     mark = F.xxhash64(t).cast("string")
-    return F.coalesce(F.get_json_object(F.concat(F.lit("["), t, F.lit(","), mark, F.lit("]")), "$[1]") == mark, F.lit(False))
+    pair = F.from_json(F.concat(F.lit("["), t, F.lit(","), mark, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, 1) == mark), F.lit(False))
 
 
 def is_json_object(text) -> Column:

@@ -27,6 +27,16 @@ def test_text_after_the_object_makes_it_malformed(spark, tail):
     assert object_records(folders).count() == 1
 
 
+@pytest.mark.parametrize("text", [RECORD.replace('"', "'"), RECORD.replace("description", "two\nlines"), RECORD.replace("description", "a\ttab")])
+def test_single_quotes_and_raw_control_characters_are_malformed(spark, text):
+    df = spark.createDataFrame([(1, text)], "request_id long, body string")
+    assert validate_records(df).first().errors == list(RECORD_FIELDS)
+    assert set(parse_json(df, "body", ["request_id"]).drop("request_id").first()) == {None}
+    assert df.select(F.col("body").cast("binary").alias("value")).select(failure_reason()).first()[0] == "not_json"
+    folders = df.select("body", F.lit("2024").alias("year"), F.lit("02").alias("month"), F.lit("05").alias("day"))
+    assert object_records(folders).count() == 0
+
+
 def test_counts_with_a_line_break_do_not_parse(spark):
     df = spark.createDataFrame([("25k\n",), ("25k\r\n",), ("25\u2028",), ("25",)], "c string")
     assert [tuple(r) for r in df.select(parse_count("c"), parse_count_literal("c")).collect()] == [(None, None)] * 3 + [(25, 25)]
