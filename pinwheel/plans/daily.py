@@ -273,9 +273,9 @@ SELECT {lead}{_s.clean_projection(count)} FROM n WHERE {_s.CONTENT_OK}
 
 DAILY_CLEAN_SQL = _daily_sql("bigint", "storage_id", "").replace("{rows}", _DAY_ROWS)
 DAILY_CLEAN_LITERAL_SQL = _daily_sql("int", "storage_id", "").replace("{rows}", _DAY_ROWS)
-DAILY_BACKFILL_SQL = _daily_sql("bigint", "year, month, day, storage_id", "year, month, day, ").replace(
-    "{rows}", "SELECT * FROM pin_archive"
-)
+#: The daily clean of every day among the archive rows that stand for `{rows}`.
+DAYS_SQL = _daily_sql("bigint", "year, month, day, storage_id", "year, month, day, ")
+DAILY_BACKFILL_SQL = DAYS_SQL.replace("{rows}", "SELECT * FROM pin_archive")
 
 SCAN_OBJECT_ARCHIVE_SQL = _s.latest_objects()
 
