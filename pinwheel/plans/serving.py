@@ -12,6 +12,7 @@ from pinwheel.plans.fields import CLEAN_RECORDS_SQL
 from pinwheel.plans.topic import one_side_only, stream_rules_batch
 from pinwheel.schema import CLEAN_COLUMNS, DEDUP_KEYS
 from pinwheel.session import materialize
+from pinwheel.sinks.served_keys import add_served_keys, maybe_served
 from pinwheel.sources.tables import PIN_ARCHIVE, PIN_MESSAGES, SERVED_PINS, read_table
 
 
@@ -120,22 +121,30 @@ def repair_jdbc_table(spark: SparkSession, url: str, table: str, properties: dic
     return repaired
 
 
-def merge_batch_sink(read_served, append):
+def merge_batch_sink(look_up, append, key_filter: str):
     """A foreachBatch sink that appends only rows whose dedup key is not yet served.
 
-    `read_served()` returns the current serving table and `append(df)` writes
-    to it. A replayed batch finds its keys already served and adds nothing.
+    `look_up(keys)` returns the served rows that may have these keys, and
+    `append(df)` writes to the serving table (see `sinks.jdbc_lookup` and
+    `sinks.jdbc_sink`). Only keys that the Bloom filter in the folder
+    `key_filter` has are looked up, so a batch doesn't read the whole table. For
+    a table that already has rows, fill the filter by `sinks.add_served_keys` first.
+
+    Keys enter the filter before their rows are appended, so none is served
+    without being in it. A batch delivered again finds its keys and adds nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = ops.any_per_key(missing_keys(batch, read_served()), DEDUP_KEYS)
-        append(new.select(*CLEAN_COLUMNS))
+        spark = batch.sparkSession
+        rows = materialize(ops.any_per_key(batch.select(*CLEAN_COLUMNS), DEDUP_KEYS), spark, "merge")
+        served = look_up(maybe_served(rows, key_filter).select(*DEDUP_KEYS))
+        new = materialize(missing_keys(rows, served), spark, "merge-new")
+        add_served_keys(new, key_filter)
+        append(new)
 
     return write
 
 
-
-
 # Expected-result SQL (DuckDB, tables as views named after them): what each job returns, stated in a second engine.
 
 SERVING_DEDUP_REPAIR_SQL = f"SELECT DISTINCT {_s.CLEAN_COLS} FROM served_pins"

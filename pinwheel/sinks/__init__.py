@@ -3,12 +3,15 @@
 from pinwheel.sinks.archive import archive_sink, compact_day, compact_rows, refile_archive_store, refile_rows, tidy_archive
 from pinwheel.sinks.jdbc import jdbc_batch_sink, jdbc_sink
 from pinwheel.sinks.kafka import kafka_sink, topic_files_sink
+from pinwheel.sinks.served_keys import add_served_keys, jdbc_lookup
 
 __all__ = [
+    "add_served_keys",
     "archive_sink",
     "compact_day",
     "compact_rows",
     "jdbc_batch_sink",
+    "jdbc_lookup",
     "jdbc_sink",
     "kafka_sink",
     "refile_archive_store",

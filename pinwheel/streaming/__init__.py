@@ -2,7 +2,7 @@
 
 from pinwheel.streaming.archiver import classify_messages, failure_reason, start_archiver
 from pinwheel.streaming.clean import clean_stream, parse_messages, start_stream_clean
-from pinwheel.streaming.dedup import stream_dedup
+from pinwheel.streaming.dedup import frequent_values, stream_dedup
 from pinwheel.streaming.gate import gate_batch_writer, start_gate
 from pinwheel.streaming.delivery import batch_files_sink, foreach_batch, run_available, use_rocksdb_state
 
@@ -12,6 +12,7 @@ __all__ = [
     "clean_stream",
     "failure_reason",
     "foreach_batch",
+    "frequent_values",
     "gate_batch_writer",
     "parse_messages",
     "run_available",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pinwheel.operators.cleaning import normalise_fields, null_sentinels, project_clean, require_non_null
@@ -25,17 +25,19 @@ def clean_stream(
     watermark: str | None = None,
     event_time: str = "timestamp",
     salt_buckets: int | None = 16,
+    hot: Column | None = None,
 ) -> DataFrame:
     """The shared cleaning over a stream of records.
 
     The sparse-row filter runs before the stateful dedup (it reads only key
     columns), so rows it drops never enter the state store. The dedup is
-    salted (see `stream_dedup`) when the records carry the message position.
+    salted (see `stream_dedup`) when the records carry the message position, for
+    the rows that `hot` picks or, without it, for all.
     """
     out = null_sentinels(records, rules.placeholders)
     out = require_non_null(out, rules.content, rules.at_least)
     salt = salt_buckets if {"partition", "offset"} <= set(records.columns) else None
-    out = stream_dedup(out, rules.keys, watermark, event_time, salt_buckets=salt)
+    out = stream_dedup(out, rules.keys, watermark, event_time, salt_buckets=salt, hot=hot)
     out = normalise_fields(out, rules)
     return project_clean(out, rules.columns)
 
@@ -49,6 +51,7 @@ def start_stream_clean(
     trigger: dict | None = None,
     rocksdb_state: bool = True,
     salt_buckets: int | None = 16,
+    hot: Column | None = None,
 ) -> StreamingQuery:
     """Topic to clean rows to `sink(batch_df, batch_id)`, continuously, checkpointed.
 
@@ -57,5 +60,5 @@ def start_stream_clean(
     """
     if rocksdb_state:
         use_rocksdb_state(messages.sparkSession)
-    cleaned = clean_stream(parse_messages(messages), rules, watermark, salt_buckets=salt_buckets)
+    cleaned = clean_stream(parse_messages(messages), rules, watermark, salt_buckets=salt_buckets, hot=hot)
     return foreach_batch(cleaned, sink, checkpoint, trigger)

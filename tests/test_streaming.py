@@ -11,7 +11,7 @@ from compare import assert_same, duckdb_over
 from pinwheel.plans import sql_parts, serving, streams
 from pinwheel.schema import DEDUP_KEYS, MESSAGE_SCHEMA, RECORD_FIELDS
 from pinwheel.sources.topic import topic_files_source
-from pinwheel.streaming import parse_messages, stream_dedup
+from pinwheel.streaming import frequent_values, parse_messages, stream_dedup
 from pinwheel.streaming.delivery import batch_files_sink, read_batch_files, run_available
 
 
@@ -191,3 +191,18 @@ def test_salted_clean_over_many_batches_keeps_each_key_once(spark, tables, scrat
     assert len(keys) == len(set(keys))
     want = {tuple(r) for r in stream_rules_batch(messages).select(*DEDUP_KEYS).collect()}
     assert set(keys) == want
+
+
+def test_only_busy_keys_take_more_than_one_state_entry(spark, scratch):
+    pins = ["busy"] * 600 + [f"pin {i}" for i in range(300)]  # made-up topic with one busy pin
+    rows = [(0, i, pin) for i, pin in enumerate(pins)]
+    spark.createDataFrame(rows, "partition int, offset long, unique_id string").repartition(3).write.parquet(f"{scratch}/in")
+    batch = spark.read.parquet(f"{scratch}/in")
+    busy = frequent_values(batch, "unique_id", 0.1)
+    assert busy == ["busy"]
+    stream = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in")
+    deduped = stream_dedup(stream, ["unique_id"], salt_buckets=8, hot=F.col("unique_id").isin(busy))
+    query = run_available(deduped, batch_files_sink(f"{scratch}/out"), f"{scratch}/cp", skip_idle_batch=True)
+    held = sorted(s["numRowsTotal"] for s in query.lastProgress["stateOperators"])
+    assert held == [8, 301]
+    assert sorted(r["unique_id"] for r in read_batch_files(spark, f"{scratch}/out").collect()) == sorted(set(pins))
