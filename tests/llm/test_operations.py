@@ -114,7 +114,7 @@ def test_repeated_lines(spark):
 
 
 def test_similar_lines_against_all_pairs(spark):
-    """Invented lines, each edited many times over: no pair within the distance may be missed."""
+    """Invented lines, each edited many times over: the groups are those of all pairs with an edit similarity of 0.85."""
     rng = random.Random(4)
     texts = []
     for base in (prose(rng, 150).split() for _ in range(4)):
@@ -123,20 +123,37 @@ def test_similar_lines_against_all_pairs(spark):
             for _ in range(rng.randrange(6)):
                 edited[rng.randrange(len(edited))] = rng.choice(base)
             texts.append(" ".join(edited))
-        texts += [" ".join(rng.sample(base, len(base))) for _ in range(3)]  # equal hashes, other wording
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    hashed = lines._with_simhash(lines._lines(docs)).join(docs, "doc_id").select("doc_id", "simhash", F.lower("text").alias("x"))
-    pairs = hashed.crossJoin(hashed.toDF("other", "other_simhash", "y")).where(f"doc_id < other and {lines._NEAR}")
-    edits = F.levenshtein("x", "y") <= F.expr("int(0.15 * greatest(length(x), length(y)))")
+        texts += [" ".join(rng.sample(base, len(base))) for _ in range(3)]  # the same words in another order
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    both = docs.toDF("a", "x").crossJoin(docs.toDF("b", "y")).where("a < b")
+    links = both.where("levenshtein(x, y, int(0.15 * greatest(length(x), length(y)))) >= 0").select("a", "b").collect()
     group = list(range(len(texts)))
-    links = [(r.doc_id, r.other) for r in pairs.where(edits).collect()]
-    for _ in texts:
+    for _ in range(8):
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])
     kept = {i for i, r in result(lines.drop_repeated_lines(docs, spark)).items() if r.text}
     assert len(links) > 200 and kept == {i for i, g in enumerate(group) if i == g}
 
 
+def test_lines_with_one_other_word_are_found(spark):
+    """150 invented lines of each length, and each once more with one word replaced or other punctuation."""
+    rng = random.Random(6)
+    words = ["".join(rng.choice("aeiourstlnm") for _ in range(rng.randint(2, 11))) for _ in range(3000)]
+    cases = []
+    for length in (10, 12, 20, 30, 50):
+        for _ in range(150):
+            line = [rng.choice(words) for _ in range(length)]
+            other = list(line)
+            most = int(0.15 * len(" ".join(line)))  # so that the edit similarity is 0.85 or more
+            at = rng.choice([i for i, word in enumerate(line) if len(word) <= most])
+            other[at] = rng.choice([word for word in words if len(word) <= len(line[at])])
+            cases += [(length, " ".join(line), " ".join(other)), (0, " ".join(line), ", ".join(line) + " !")]
+    docs = spark.createDataFrame([(2 * i + j, line) for i, (_, *both) in enumerate(cases) for j, line in enumerate(both)], "doc_id long, text string")
+    kept = {i for i, r in result(lines.drop_repeated_lines(docs.repartition(4), spark)).items() if r.text}
+    found = Counter(length for i, (length, *_) in enumerate(cases) if 2 * i + 1 not in kept)
+    assert found[0] == 750 and all(found[length] >= 135 for length in (10, 12, 20, 30, 50)), found
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((12, 16))
