@@ -31,7 +31,8 @@ SAMPLE = 1500
 USUAL = 0.95
 UNKNOWN = "und"
 
-_PIECE = 1 << 20  # characters looked up at once
+_PIECE = 1 << 18  # characters looked up at once
+_SLICE = 1 << 20  # bytes of text handled at once; their arrays take some fifty times as much
 
 
 @lru_cache(maxsize=1)
@@ -42,7 +43,7 @@ def _letters() -> np.ndarray:
 def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Letters and single spaces of all texts, each after ORDER - 1 zeros, and each text's number of them.
 
-    Letters beyond U+FFFF are folded into 16 bits.
+    Letters beyond U+FFFF are folded into a range of 16 bits that no letter has.
     """
     pad = "\0" * (ORDER - 1)
     codes = [np.frombuffer((pad + (t or "").replace("\0", " ").lower()).encode("utf-32-le", "replace"), "<u4") for t in texts]
@@ -51,7 +52,7 @@ def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     letter = _letters()[codes]
     keep = letter | (codes == 0)
     keep[1:] |= letter[:-1]
-    symbols = np.where(letter, codes & 0xFFFF, np.where(codes == 0, 0, 32)).astype(np.uint64)
+    symbols = np.where(letter, np.where(codes > 0xFFFF, 0xE000 | codes & 0xFFF, codes), np.where(codes == 0, 0, 32)).astype(np.uint64)
     kept = np.concatenate([[0], np.cumsum(keep)])
     ends = np.cumsum(sizes)
     return symbols[keep], kept[ends] - kept[ends - sizes]
@@ -146,7 +147,7 @@ def fit(languages: list[str], language: np.ndarray, packed: np.ndarray, count: n
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, size=_SLICE):
         languages = np.array(batch.column("lang").to_pylist())
         for language in np.unique(languages):
             own = batch.column("text").filter(pa.array(languages == language))
@@ -179,7 +180,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
 
 def _calibrate(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, size=_SLICE):
         entropies, letters = model.cross_entropies(batch.column("text").to_pylist())
         own = np.searchsorted(model.languages, batch.column("lang").to_pylist())
         own = np.minimum(own, len(model.languages) - 1)
@@ -187,7 +188,7 @@ def _calibrate(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Itera
 
 
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, size=_SLICE):
         n = batch.num_rows
         languages, scores, accepted = np.full(n, UNKNOWN, dtype=object), np.zeros(n), np.zeros(n, dtype=bool)
         if model.languages:

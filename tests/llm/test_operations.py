@@ -172,6 +172,14 @@ def test_vector_groups(spark):
     assert all(got[i] == (0, i, True) for i in range(100, 107))
 
 
+def test_letters_beyond_16_bits_have_a_language(spark):
+    rows = [(i, "\U00020000\U00020001\U00020000 " * 20 if i % 2 else "the stone river", "han" if i % 2 else "en") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "\U00020000"), (2, "\U00020001\U00020000"), (3, "\U0001f600")], "doc_id long, text string")
+    found = {i: r.lang_pred for i, r in result(language.identify_languages(asked, language.train(docs))).items()}
+    assert found == {1: "han", 2: "han", 3: "und"}
+
+
 def test_languages(spark, documents):
     rng = random.Random(2)
     vocabulary = {"aa": "kala talo vesi sininen järvi metsä".split(), "bb": "the stone river under bridge light".split()}
