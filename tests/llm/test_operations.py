@@ -321,12 +321,26 @@ def test_empty_tables(spark, documents, scratch):
 
 
 def test_pipeline_stages(spark, documents):
-    docs = documents.where("doc_id is not null").withColumn("n_chars", F.length("text").cast("long"))
+    added = ("places", "removed", "n_removed", "score", "accepted", "key")
+    docs = documents.withColumns({"n_chars": F.length("text").cast("long")} | {c: F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in added})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, "")
         assert after.columns == docs.columns
         docs = spark.createDataFrame(after.collect(), docs.schema)
         assert docs.where("n_chars != length(text)").count() == 0
+        assert docs.where(" or ".join(f"{c} != '{c}' || doc_id" for c in added)).count() == 0
+        assert docs.where("doc_id is null").count() == documents.where("doc_id is null").count() or name == "language"
     texts = [r.text for r in docs.collect()]
     assert len(texts) > 8
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= len(texts)
+
+
+def test_pipeline_on_whole_tables_and_an_empty_one(spark, data_root):
+    packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    known = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    assert 0 < packed.select("doc_id").distinct().count() <= known.count()
+    assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+    docs = known.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 0
