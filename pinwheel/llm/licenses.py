@@ -1,18 +1,19 @@
 """Licence notices in documents, found by how well known wordings predict them.
 
-Spark selects the texts that hold a word licences use. In those, each line with
-such a word is a candidate block, alone and with the lines after it, as notices
-are often wrapped. A block is compressed with each notice as a raw dictionary;
-the more a notice shortens it, the closer the two are. The best few are then
-compared word by word, and the notice with the fewest differences is reported
-with what the text adds and leaves out.
+Spark selects the texts that hold a word licences use. Every such word of a text
+is looked at with the words around it, across line breaks, as notices are often
+wrapped. These words are compressed with each notice as a raw dictionary; only a
+notice that shortens them can be among them. Those are compared word by word, and
+the one that explains most of the text is reported with what the text adds and
+leaves out. The search goes on right after its last word.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -23,13 +24,13 @@ from pinwheel.llm.license_texts import NOTICES
 from pinwheel.llm.text import text_slices
 from pinwheel.sources.tables import read_table
 
-SIGNS = ("licens", "licenc", "permission", "redistribut", "free software", "rights reserved")
-#: Notices compared word by word, the best by compression first.
-COMPARED = 3
+#: Parts of single words, so that line breaks don't matter. Every notice needs one of them.
+SIGNS = ("licens", "licenc", "permission", "redistribut", "reserved")
 #: Differing words allowed for a word of the notice.
 MAX_DIFFERENT = 0.25
 
 _WORD = re.compile(r"[\w./:-]*\w")
+_SIGN = re.compile("|".join(SIGNS))
 _RESULT = "doc_id long, line int, license string, reduction double, exact boolean, added array<string>, missing array<string>"
 _ARROW = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("license", pa.string()), ("reduction", pa.float64()), ("exact", pa.bool_()), ("added", pa.list_(pa.string())), ("missing", pa.list_(pa.string()))])
 
@@ -37,8 +38,37 @@ Notices = dict[str, tuple[str, ...]]
 Match = tuple[str, float, bool, list[str], list[str]]
 
 
+def align(notice: list[str], words: list[str], at: int) -> tuple[int, int, list[str], list[str]] | None:
+    """The stretch of `words` around word `at` that differs least from a notice.
+
+    Returns its first word, its end, and the words it adds and misses, or None if
+    word `at` is outside of all that resembles the notice.
+    """
+    rows = [[max(0, j - at) for j in range(len(words) + 1)]]  # a stretch may begin anywhere up to `at`
+    for i, word in enumerate(notice):
+        above, row = rows[-1], [i + 1]
+        for j, other in enumerate(words):
+            row.append(above[j] if word == other else 1 + min(above[j + 1], row[j]))
+        rows.append(row)
+    i, j = len(notice), min(range(at + 1, len(words) + 1), key=rows[-1].__getitem__)
+    added, missing, same = [], [], []
+    while i:
+        if j and notice[i - 1] == words[j - 1]:
+            i, j = i - 1, j - 1
+            same.append(j)
+        elif j and rows[i][j] == 1 + rows[i][j - 1]:
+            j -= 1
+            added.append(words[j])
+        else:
+            i -= 1
+            missing.append(notice[i])
+    if not same or not same[-1] <= at <= same[0]:
+        return None
+    return same[-1], same[0] + 1, added[::-1], missing[::-1]
+
+
 class NoticeScanner:
-    """Compares blocks of text with a set of notices."""
+    """Finds a set of notices in texts."""
 
     def __init__(self, notices: Notices) -> None:
         self._plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
@@ -46,60 +76,53 @@ class NoticeScanner:
         for name, texts in notices.items():
             for text in texts:
                 raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self._notices.append((name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False, write_dict_id=False)))
-        self._longest = max(len(words) for _, words, _ in self._notices)
-        self.match = lru_cache(maxsize=50_000)(self._match)
-
-    def _match(self, block: str) -> Match | None:
-        """The notice closest to a block, or None if all differ too much."""
-        data = block.encode()
-        alone = len(self._plain.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / alone, n) for n, (_, _, c) in enumerate(self._notices)), reverse=True)
-        words, best = _WORD.findall(block), None
-        for reduction, n in ranked[:COMPARED]:
-            name, notice, _ = self._notices[n]
-            matcher = SequenceMatcher(None, notice, words, autojunk=False)
-            same = [m for m in matcher.get_matching_blocks() if m.size]
-            if not same:
+                words = _WORD.findall(text.lower())
+                self._notices.append((name, words, Counter(words), zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False, write_dict_id=False)))
+        self._reach = max(int(len(words) * (1 + MAX_DIFFERENT)) for _, words, _, _ in self._notices)
+        self._match = lru_cache(maxsize=5_000)(self.match)
+
+    def _reduction(self, words: list[str], compressor: zstandard.ZstdCompressor) -> float:
+        """The share of the compressed size of `words` that a notice saves."""
+        data = " ".join(words).encode()
+        return 1 - len(compressor.compress(data)) / len(self._plain.compress(data))
+
+    def match(self, words: tuple[str, ...], at: int) -> tuple[int, int, Match] | None:
+        """The notice that word `at` belongs to, with its first word and its end, or None."""
+        best = None
+        for name, notice, counts, compressor in self._notices:
+            allowed = MAX_DIFFERENT * len(notice)
+            reach = int(len(notice) + allowed)
+            first = max(0, at - reach)
+            near = words[first : at + reach]
+            if (counts - Counter(near)).total() > allowed or self._reduction(near, compressor) <= 0:
+                continue
+            found = align(notice, near, at - first)
+            if found is None:
                 continue
-            first, end = same[0].b, same[-1].b + same[-1].size
-            added, missing = [], []
-            for kind, a, b, c, d in SequenceMatcher(None, notice, words[first:end], autojunk=False).get_opcodes():
-                if kind != "equal":
-                    missing += notice[a:b]
-                    added += words[first:end][c:d]
+            start, end, added, missing = found
             different = len(added) + len(missing)
-            if different <= MAX_DIFFERENT * len(notice) and (best is None or (different, -len(notice)) < best[0]):
-                best = (different, -len(notice)), (name, reduction, not different, added, missing)
+            if different <= allowed and (best is None or different - len(notice) < best[0]):
+                best = different - len(notice), (first + start, first + end, (name, self._reduction(near[start:end], compressor), not different, added, missing))
         return best and best[1]
 
     def scan(self, text: str) -> Iterator[tuple[int, Match]]:
         """Notices in a text, with the line where each begins."""
-        lines, done = text.lower().split("\n"), -1
-        for i, line in enumerate(lines):
-            if i <= done or not any(sign in line for sign in SIGNS):
+        text = text.lower()
+        found = list(_WORD.finditer(text))
+        words, places = [m.group() for m in found], [m.start() for m in found]
+        done = line = counted = 0
+        for sign in _SIGN.finditer(text):
+            at = bisect_right(places, sign.start()) - 1
+            if at < done:
                 continue
-            blocks, words = [line], len(line.split())
-            for j in range(i + 1, len(lines)):
-                if words >= self._longest or not lines[j].strip():
-                    break
-                blocks.append(lines[j])
-                words += len(lines[j].split())
-            found = self.match(self._around(line))
-            if len(blocks) > 1 and (found is None or not found[2]):
-                whole = self.match(self._around(" ".join(blocks)))
-                if whole and (found is None or len(whole[3]) + len(whole[4]) < len(found[3]) + len(found[4])):
-                    found, done = whole, i + len(blocks) - 1
-            if found:
-                yield i, found
-
-    def _around(self, block: str) -> str:
-        """The part of a long block that can hold a notice: as many words on both sides of the first sign."""
-        words = block.split()
-        if len(words) <= 2 * self._longest:
-            return block
-        at = len(block[: min(p for p in map(block.find, SIGNS) if p >= 0)].split())
-        return " ".join(words[max(0, at - self._longest) : at + self._longest])
+            first = max(done, at - self._reach)
+            match = self._match(tuple(words[first : at + self._reach]), at - first)
+            if match:
+                start, end, notice = match
+                done = first + end
+                line += text.count("\n", counted, places[first + start])
+                counted = places[first + start]
+                yield line, notice
 
 
 @lru_cache(maxsize=4)
@@ -118,9 +141,9 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: tuple[tuple[str, tuple[str
 def find_licenses(docs: DataFrame, notices: Notices = NOTICES) -> DataFrame:
     """A row for each licence notice in `docs`.
 
-    doc_id, line (from 0), license, reduction (the share of the block's
-    compressed size that the notice saves), exact, and the words that the text
-    adds and misses. NULL and empty texts have no notices; repeated rows have
+    doc_id, line where it begins (from 0), license, reduction (the share of its
+    compressed size that the known wording saves), exact, and the words that the
+    text adds and misses. A line can hold any number of notices. NULL and empty texts have no notices; repeated rows have
     their notices each time. Columns other than `doc_id` and `text` are ignored.
     """
     signed = docs.select("doc_id", "text").where(" or ".join(f"contains(lower(text), '{sign}')" for sign in SIGNS))

@@ -236,6 +236,24 @@ def test_licenses(spark):
     assert found == [(1, 1, "MIT", True, [], []), (2, 1, "MIT", False, ["program"], ["software"]), (6, 0, "All-rights-reserved", True, [], [])]
 
 
+def test_every_notice_of_a_line_is_found():
+    """Notices planted in invented texts, side by side and far apart, some wrapped or with other words."""
+    rng = random.Random(7)
+    scanner = licenses.NoticeScanner(licenses.NOTICES)
+    known = [(name, text.split()) for name, texts in licenses.NOTICES.items() for text in texts]
+    for _ in range(200):
+        text, planted = "", []
+        for name, words in (rng.choice(known) for _ in range(rng.randint(1, 6))):
+            text += " ".join(rng.choice("stone river the of under a in license".split()) for _ in range(rng.choice([0, 1, 5, 150]))) + " "
+            planted.append((text.count("\n"), name))
+            words = list(words)
+            for at in rng.sample(range(5, len(words)), len(words) // 8 if len(words) >= 16 else 0):
+                if not any(sign in words[at].lower() for sign in licenses.SIGNS):
+                    words[at] = "otherwise"
+            text += "".join(word + rng.choice(["  ", " ", " ", "\n"]) for word in words)
+        assert [(line, match[0]) for line, match in scanner.scan(text)] == planted
+
+
 def test_packing_is_optimal_on_small_cases_and_gapless(spark, documents):
     def fewest(items, capacity, bins=()):
         if not items:
