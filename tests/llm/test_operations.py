@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pinwheel.llm import components, language, licenses, lines, near_duplicates, packing, passages, pieces, quality, token_files, tokens, vectors
+from pinwheel.llm import components, edits, language, licenses, lines, near_duplicates, packing, passages, pieces, quality, token_files, tokens, vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, n_words long, kept string, component_id string"
@@ -135,6 +135,39 @@ def test_similar_lines_against_all_pairs(spark):
     assert len(links) > 200 and kept == {i for i, g in enumerate(group) if i == g}
 
 
+def test_similar_lines_among_many_with_one_passage(spark):
+    """150 invented lines share their rare words, and each has one edited copy: none of these is left out."""
+    rng = random.Random(3)
+    passage = " ".join("".join(rng.choice("aeiourstlnm") for _ in range(14)) for _ in range(12))
+    rows = []
+    for i in range(150):
+        own = ["".join(rng.choice("aeiourstlnm") for _ in range(2)) for _ in range(60)]
+        rows += [(2 * i, f"{passage} {' '.join(own)}"), (2 * i + 1, f"{passage} {' '.join(own[:-2])} xx yy")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {i for i, r in result(lines.drop_repeated_lines(docs, spark)).items() if r.text} == set(range(0, 300, 2))
+
+
+def test_edits_within_a_limit():
+    rng = random.Random(2)
+    pairs = []
+    for length in (0, 1, 2, 40, 63, 64, 65, 130, 300) * 4:
+        x = [rng.choice("ab é中") for _ in range(length)]
+        y = [rng.choice([c, c, c, c, "", "a", " b"]) for c in x]
+        pairs += [("".join(x), "".join(y)), ("".join(y), "".join(rng.sample(x, length)))]
+    distances = []
+    for x, y in pairs:
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            above, row = row, [i]
+            for j, b in enumerate(y):
+                row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+        distances.append(row[-1])
+    xs, ys = zip(*pairs)
+    for more in (-20, -1, 0, 1, 20):
+        for within in (edits.within_edits, edits.within_line_edits):
+            assert within(list(xs), list(ys), np.array(distances) + more).tolist() == [more >= 0] * len(pairs)
+
+
 def test_lines_with_one_other_word_are_found(spark):
     """150 invented lines of each length, and each once more with one word replaced or other punctuation."""
     rng = random.Random(6)
