@@ -8,11 +8,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pinwheel.llm import components, edits, language, licenses, lines, near_duplicates, packing, passages, pieces, quality, token_files, tokens, vectors
+from pinwheel.llm import components, edits, language, licenses, lines, near_duplicates, packing, passages, pieces, quality, text, token_files, tokens, vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, n_words long, kept string, component_id string"
@@ -147,6 +148,14 @@ def test_similar_lines_among_many_with_one_passage(spark):
     assert {i for i, r in result(lines.drop_repeated_lines(docs, spark)).items() if r.text} == set(range(0, 300, 2))
 
 
+def test_texts_are_handled_in_small_slices():
+    """Several workers share an executor's memory, and each needs many times a slice."""
+    batch = pa.record_batch({"text": ["x" * 1000] * 3000 + [None, "y" * 2_000_000]})
+    slices = list(text.text_slices(iter([batch])))
+    assert pa.Table.from_batches(slices).equals(pa.Table.from_batches([batch]))
+    assert all(s.num_rows == 1 or s.nbytes < 1_200_000 for s in slices[:-1])
+
+
 def test_edits_within_a_limit():
     rng = random.Random(2)
     pairs = []
