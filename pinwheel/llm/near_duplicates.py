@@ -16,9 +16,9 @@ sets' intersection holds at least 85 percent of their union.
    original of many edited copies, is compared with the others near it, then
    likewise among those left: a row yields one pair, not one for each partner.
 4. Pairs are confirmed on full shingle sets, unless links found before already
-   join them. Documents that are still apart from one they were compared with
-   are then compared with every other near one of their keys, so that no link
-   is lost by step 3. Few of these pairs are similar, so a longer sketch sorts
+   join them. Documents that are still apart from one they were compared with,
+   or that an earlier centre of a key left over, are then compared with every
+   other near one of their keys, so that no link is lost by step 3. Few of these pairs are similar, so a longer sketch sorts
    out those that are far from it first.
 5. Links are closed into components.
 """
@@ -126,11 +126,14 @@ def _most_usual(signatures: np.ndarray) -> int:
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (centre, other) of each key's most usual document and those near it, then the same among the rest."""
+    """Pairs (centre, other) of each key's most usual document and those near it, then the same among the rest.
+
+    A document that isn't near a centre may be near one that went with it. It is marked by a pair with itself.
+    """
     for table, bounds in key_runs(batches):
         ids, signatures, a, b = table.column("id").to_numpy(), fixed_rows(table.column("signature"), np.uint8, SIZE), [], []
         for first, end in bounds.tolist():
-            left = np.arange(first, end)
+            left, gone = np.arange(first, end), False
             while len(left) > 1:
                 centre = left[_most_usual(signatures[left])]
                 near = (signatures[left] != signatures[centre]).sum(axis=1) <= MAX_ERRORS
@@ -138,6 +141,10 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 a.append(np.full(len(found), ids[centre]))
                 b.append(found)
                 left = left[~near]
+                if len(found) and not gone:
+                    gone = True
+                    a.append(ids[left])
+                    b.append(ids[left])
         yield _pairs(a, b)
 
 
@@ -218,6 +225,7 @@ def near_duplicate_groups(docs: DataFrame, spark: SparkSession) -> DataFrame:
     filed = one.mapInArrow(_keys, "key long, left_out int, id long, signature binary")
     stars = filed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_stars, "a long, b long")
     stars = materialize(stars.groupBy("a", "b").agg(F.count("*").alias("n")), spark, "stars")
+    left_over, stars = stars.where("a = b").select(F.col("a").alias("id")), stars.where("a != b")
 
     # First each document with the centre it meets most often, then what these links leave apart.
     closest = stars.groupBy("b").agg(F.max(F.struct("n", "a")).alias("centre")).select(F.col("centre.a").alias("a"), "b")
@@ -229,7 +237,7 @@ def near_duplicate_groups(docs: DataFrame, spark: SparkSession) -> DataFrame:
         components = connected_components(compared.where("similar").select("a", "b"), spark)
 
     failed = _apart(compared.where("not similar"), components)
-    retry = failed.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("retry", F.lit(True))
+    retry = failed.select(F.explode(F.array("a", "b")).alias("id")).union(left_over).distinct().withColumn("retry", F.lit(True))
     again = one.join(retry, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
     again = again.select("id", "signature", F.coalesce("retry", F.lit(False)).alias("retry"), F.coalesce("component", "id").alias("component"))
     filed = again.mapInArrow(_keys, "key long, left_out int, id long, signature binary, retry boolean, component long")

@@ -65,6 +65,19 @@ def test_near_duplicates(spark, documents):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in result(rows).items()} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_in_a_row_of_edits_stay_together(spark):
+    """40 invented texts, each edited seven times in a row: neighbours share 87 percent, but the first and last version little."""
+    rng, rows = random.Random(2), []
+    for family in range(40):
+        words = [f"{family}w{i}" for i in range(300)]
+        for version in range(8):
+            rows.append((8 * family + version, " ".join(words)))
+            for at in rng.sample(range(0, 300, 5), 4):
+                words[at] = f"{family}s{version}a{at}"
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), spark)
+    assert {i: r.component_id for i, r in result(groups).items()} == {i: i // 8 * 8 for i in range(320)}
+
+
 def test_signatures_within_the_distance_share_a_key():
     rng = np.random.default_rng(3)
     import pyarrow as pa
