@@ -366,6 +366,16 @@ def test_pieces_decode_losslessly_and_vary(spark, documents):
     assert odd.decode(odd.encode(signs)) == signs
 
 
+def test_words_merged_together_are_cut_as_one_by_one(monkeypatch):
+    coder = pieces.PieceCoder(pieces.piece_model(), 0.3, 7)
+    texts = [text for _, text, *_ in odd_documents()] + ["", None, " ", "  two  spaces ", "a" * 200 + " b", "漢字 𝒳 ▁ unbelievable", "unbelievable governments " * 30]
+    together = coder.encode_all(texts, list(range(len(texts))))
+    monkeypatch.setattr(pieces, "WORD", 0)
+    for i, (text, ids) in enumerate(zip(texts, together)):
+        assert ids.tolist() == coder.encode(text, i).tolist()
+        assert coder.decode(ids) == (text or "")
+
+
 def test_pieces_of_a_word_vary_within_a_text_and_between_texts(spark):
     rows = [(i, "government " * 200) for i in range(20)]
     found = result(pieces.encode_pieces(spark.createDataFrame(rows, "doc_id long, text string"), pieces.piece_model()))
