@@ -94,10 +94,11 @@ def decode_block(data: bytes, n: int, frequency: np.ndarray, below: np.ndarray,
 
 def _group(part: int, first: int, doc_ids: list[int], documents: list[bytes]) -> pa.RecordBatch:
     ids = np.frombuffer(b"".join(documents), dtype="<u4")
-    distinct, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    frequency = scale_frequencies(counts)
+    counts = np.bincount(ids)  # ids are below the vocabulary's size
+    distinct, symbols = np.flatnonzero(counts), (np.cumsum(counts > 0) - 1)[ids]
+    frequency = scale_frequencies(counts[distinct])
     below = np.cumsum(frequency) - frequency
-    table = zlib.compress(np.stack([np.diff(distinct, prepend=0), frequency]).astype("<u4").tobytes())
+    table = zlib.compress(np.stack([np.diff(distinct, prepend=0).astype(np.uint64), frequency]).astype("<u4").tobytes())
     blocks = [
         {"tokens": len(ids[at : at + BLOCK_TOKENS]), "crc32": zlib.crc32(ids[at : at + BLOCK_TOKENS]), "data": encode_block(symbols[at : at + BLOCK_TOKENS], frequency, below)}
         for at in range(0, len(ids), BLOCK_TOKENS)
